@@ -1,3 +1,60 @@
-"""DuckDB SQL stating what some queries return, used by the tests as reference answers."""
+"""Registry of the DuckDB reference SQL kept beside the jobs.
 
-ORACLES: dict = {}
+Every ``<NAME>_SQL`` constant of a ``colcensus.plans`` module states the result
+of the job function ``<name>`` of that module over the base tables registered
+as DuckDB views under their names.
+"""
+
+from __future__ import annotations
+
+import importlib
+
+PLAN_MODULES = (
+    "colcensus.plans.upload_jobs",
+    "colcensus.plans.word_jobs",
+    "colcensus.plans.device_jobs",
+    "colcensus.plans.job_tracking",
+    "colcensus.plans.web_jobs",
+)
+
+
+def reference_sql() -> dict:
+    """``{job name: (module name, SQL)}`` for every job with reference SQL."""
+    found = {}
+    for mod_name in PLAN_MODULES:
+        mod = importlib.import_module(mod_name)
+        for attr, value in vars(mod).items():
+            if attr.endswith("_SQL") and isinstance(value, str) and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                if hasattr(mod, name):
+                    found[name] = (mod_name, value)
+    return found
+
+
+class _Lazy(dict):
+    def _load(self):
+        if not self:
+            self.update({k: v[1] for k, v in reference_sql().items()})
+
+    def __iter__(self):
+        self._load()
+        return super().__iter__()
+
+    def items(self):
+        self._load()
+        return super().items()
+
+    def keys(self):
+        self._load()
+        return super().keys()
+
+    def __getitem__(self, k):
+        self._load()
+        return super().__getitem__(k)
+
+    def __len__(self):
+        self._load()
+        return super().__len__()
+
+
+ORACLES = _Lazy()

@@ -15,6 +15,7 @@ from colcensus.operators.profiling import (
     top_values,
 )
 from colcensus.plans.outputs import run_folder, write_table
+from colcensus.plans.sql_common import DEVICES
 from colcensus.sinks.render import report_json
 from colcensus.sources.tables import read_table
 from colcensus.sources.uploads import DEVICE_COLUMNS, device_upload_lines
@@ -129,3 +130,107 @@ def missing_rate_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_devices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.approx_devices_by_country(_rows(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) stating each job's result --------------------
+
+_REPORT_OVER = """
+SELECT upload_id, count(*) AS total_records,
+       count(*) FILTER (WHERE NOT contains(f[1], '-1')) AS num_uniq_handles,
+       count(DISTINCT f[2]) AS num_unique_deviceid, count(DISTINCT f[3]) AS num_unique_devicetypes,
+       count(DISTINCT f[4]) AS num_unique_deviceos, count(DISTINCT f[5]) AS num_unique_dev_country
+FROM dev_all WHERE {where} GROUP BY upload_id HAVING count(*) FILTER (WHERE len(f) < 5) = 0"""
+
+DEVICE_REPORT_SQL = f"WITH {DEVICES}" + _REPORT_OVER.format(where="is_data")
+
+DEVICE_REPORT_AS_PUBLISHED_SQL = f"WITH {DEVICES}" + _REPORT_OVER.format(where="true")
+
+DEVICE_REPORT_JSON_SQL = f"""WITH {DEVICES}, rep AS ({_REPORT_OVER.format(where="is_data")})
+SELECT upload_id, CAST(json_object('total_records', total_records, 'num_uniq_handles', num_uniq_handles,
+  'num_unique_deviceid', num_unique_deviceid, 'num_unique_devicetypes', num_unique_devicetypes,
+  'num_unique_deviceos', num_unique_deviceos, 'num_unique_dev_country', num_unique_dev_country)
+  AS VARCHAR) AS result FROM rep"""
+
+DEVICE_MISSING_REPORT_SQL = f"""WITH {DEVICES}
+SELECT upload_id, count(*) AS total_records, count(*) FILTER (WHERE contains(f[1], '-1')) AS n_missing,
+       count(*) FILTER (WHERE f[1] = '-1') AS n_exact_marker,
+       CAST((count(*) FILTER (WHERE contains(f[1], '-1'))) * 100 // count(*) AS DOUBLE) AS pct_missing
+FROM dev_all WHERE is_data GROUP BY upload_id HAVING count(*) FILTER (WHERE len(f) < 5) = 0"""
+
+DEVICE_UPLOAD_ROWS_SQL = f"""WITH {DEVICES}
+SELECT upload_id, line_no, f[1] AS handle, f[2] AS device_id, f[3] AS device_type, f[4] AS device_os,
+       f[5] AS country FROM dev_all WHERE is_data AND len(f) >= 5"""
+
+_DEVICE_COLS = ("handle", "device_id", "device_type", "device_os", "country", "anon_c0", "anon_c1",
+                "anon_c2", "source_upload_id", "ingested_at")
+
+DEVICE_ROWS_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS pos, '{c}' AS column_name, "
+    f"count(DISTINCT {c}) + coalesce(max(CAST({c} IS NULL AS BIGINT)), 0) AS n_distinct, "
+    f"count(*) AS total_records FROM device_rows" for i, c in enumerate(_DEVICE_COLS))
+
+DEVICE_ROWS_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS pos, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if i < 5 else "CAST(0 AS BIGINT)") + " AS n_empty, "
+    + ("count(*) FILTER (WHERE isnan(anon_c1))" if c == "anon_c1" else "CAST(0 AS BIGINT)") + " AS n_nan, "
+    f"count({c}) AS n_filled, count(*) FILTER (WHERE {c} IS NULL) * 100.0 / count(*) AS pct_null "
+    "FROM device_rows" for i, c in enumerate(_DEVICE_COLS))
+
+COLUMN_TOP_VALUES_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM device_rows" for c in _DEVICE_COLS[:5]) + """),
+c AS (SELECT column_name, value, count(*) AS cnt FROM v GROUP BY column_name, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value ASC NULLS FIRST) AS rk FROM c)
+SELECT column_name, CAST(rk AS INTEGER) AS rank, value, cnt FROM r WHERE rk <= 10"""
+
+DEVICE_OS_VALUES_SQL = "SELECT DISTINCT device_os AS value FROM device_rows"
+
+DEVICE_ID_DISTINCT_COUNT_SQL = (
+    "SELECT count(DISTINCT device_id) + coalesce(max(CAST(device_id IS NULL AS BIGINT)), 0) AS n_distinct "
+    "FROM device_rows")
+
+DEVICE_ROWS_DEDUP_SQL = f"""SELECT {', '.join(_DEVICE_COLS)}, count(*) AS occurrences
+FROM device_rows GROUP BY ALL"""
+
+_MISSING = "(handle IS NULL OR contains(handle, '-1'))"
+
+MISSING_HANDLE_ROWS_SQL = f"SELECT * FROM device_rows WHERE {_MISSING}"
+
+PRESENT_HANDLE_ROWS_SQL = f"SELECT * FROM device_rows WHERE NOT {_MISSING}"
+
+HANDLE_MISSING_STATS_SQL = f"""SELECT count(*) AS total_records, count(*) FILTER (WHERE NOT {_MISSING}) AS n_present,
+  count(*) FILTER (WHERE {_MISSING}) AS n_missing,
+  CAST(count(*) FILTER (WHERE {_MISSING}) * 100 // nullif(count(*), 0) AS DOUBLE) AS pct_missing
+FROM device_rows"""
+
+DEVICE_ROWS_REPORT_SQL = f"""SELECT count(*) AS total_records, count(*) FILTER (WHERE NOT {_MISSING}) AS num_uniq_handles,
+  count(DISTINCT device_id) + coalesce(max(CAST(device_id IS NULL AS BIGINT)), 0) AS num_unique_deviceid,
+  count(DISTINCT device_type) + coalesce(max(CAST(device_type IS NULL AS BIGINT)), 0) AS num_unique_devicetypes,
+  count(DISTINCT device_os) + coalesce(max(CAST(device_os IS NULL AS BIGINT)), 0) AS num_unique_deviceos,
+  count(DISTINCT country) + coalesce(max(CAST(country IS NULL AS BIGINT)), 0) AS num_unique_dev_country
+FROM device_rows"""
+
+DISTINCT_HANDLE_COUNT_SQL = f"""SELECT count(DISTINCT handle) AS n_handles, count(*) AS n_rows
+FROM device_rows WHERE NOT {_MISSING}"""
+
+DEVICES_PER_HANDLE_SQL = f"""SELECT handle, count(*) AS n_rows, count(DISTINCT device_id) AS n_devices,
+  count(DISTINCT device_type) AS n_types, count(DISTINCT country) AS n_countries,
+  min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM device_rows WHERE NOT {_MISSING} GROUP BY handle"""
+
+COUNTRY_DEVICE_MIX_SQL = f"""SELECT country, device_type, count(*) AS n_rows, count(DISTINCT device_id) AS n_devices,
+  count(*) FILTER (WHERE {_MISSING}) AS n_missing_handle FROM device_rows GROUP BY country, device_type"""
+
+SHARED_DEVICE_IDS_SQL = f"""SELECT device_id, count(DISTINCT handle) AS n_handles, list(DISTINCT handle ORDER BY handle) AS handles
+FROM device_rows WHERE device_id IS NOT NULL AND NOT {_MISSING}
+GROUP BY device_id HAVING count(DISTINCT handle) >= 2"""
+
+HANDLE_MARKER_AUDIT_SQL = """WITH c AS (SELECT handle, CASE WHEN handle IS NULL THEN 'null' WHEN handle = '' THEN 'empty'
+    WHEN handle = '-1' THEN 'marker' WHEN contains(handle, '-1') THEN 'contains_marker' ELSE 'present' END AS cls
+  FROM device_rows)
+SELECT cls AS handle_class, count(*) AS n_rows, count(DISTINCT handle) AS n_distinct,
+       cls IN ('null', 'marker', 'contains_marker') AS counted_missing FROM c GROUP BY cls"""
+
+MISSING_RATE_BY_UPLOAD_SQL = f"""SELECT source_upload_id, count(*) AS total_records,
+  count(*) FILTER (WHERE {_MISSING}) AS n_missing,
+  CAST(count(*) FILTER (WHERE {_MISSING}) * 100 // count(*) AS DOUBLE) AS pct_missing
+FROM device_rows GROUP BY source_upload_id"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colcensus.operators import jobs as J
 from colcensus.operators.results import result_json_entries as _result_entries
 from colcensus.plans.outputs import run_folder
+from colcensus.plans.sql_common import DOCUMENTS, FINALS, TASK_STATES
 from colcensus.sinks.keyed_store import KeyedStore
 from colcensus.sources.tables import read_table
 
@@ -91,3 +92,105 @@ def store_job_results(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(spark, f"{run_folder(spark, 'store_job_results')}/results", "job_id")
     store.write(latest)
     return store.read_all().select("job_id", "result")
+
+
+# ---- reference SQL (DuckDB) stating each job's result --------------------
+
+JOB_LATEST_RECORD_SQL = f"""WITH {DOCUMENTS}
+SELECT job_id, index_name, doc_type, version, written_at, current, total, status, start_time, result FROM docs"""
+
+TASK_RUN_STATE_SQL = f"WITH {TASK_STATES} SELECT task_id, task_name, state, info, state_at FROM states"
+
+_STATUS = """
+report AS (SELECT coalesce(d.job_id, s.task_id) AS job_id, coalesce(s.state, 'PENDING') AS state,
+    CASE WHEN s.state = 'FAILURE' THEN 1 ELSE d.current END AS current,
+    CASE WHEN s.state = 'FAILURE' THEN 1 ELSE d.total END AS total,
+    CASE WHEN s.state = 'FAILURE' THEN s.info ELSE d.status END AS status,
+    CASE WHEN s.state = 'FAILURE' THEN NULL ELSE d.start_time END AS start_time,
+    CASE WHEN s.state = 'FAILURE' THEN NULL ELSE d.result END AS result
+  FROM docs d FULL JOIN states s ON d.job_id = s.task_id)"""
+
+JOB_STATUS_REPORT_SQL = f"""WITH {DOCUMENTS}, {TASK_STATES}, {_STATUS}
+SELECT job_id, state, CAST(current AS INTEGER) AS current, CAST(total AS INTEGER) AS total, status,
+       start_time, result FROM report"""
+
+_DURATIONS = f"""{FINALS},
+base AS (SELECT task_id, min(task_name) AS task_name,
+    min(ts) FILTER (WHERE event_type = 'task-sent') AS sent_at,
+    min(ts) FILTER (WHERE event_type = 'task-started') AS started_at FROM task_events GROUP BY task_id),
+dur AS (SELECT b.task_id, b.task_name, b.sent_at, b.started_at, f.finished_at, f.outcome,
+    (epoch_us(b.started_at) - epoch_us(b.sent_at)) / 1e6 AS wait_s,
+    (epoch_us(f.finished_at) - epoch_us(b.started_at)) / 1e6 AS run_s
+  FROM base b LEFT JOIN finals f USING (task_id))"""
+
+JOB_DURATIONS_SQL = f"WITH {_DURATIONS} SELECT * FROM dur"
+
+JOB_FAILURE_RATES_SQL = f"""WITH {TASK_STATES},
+t0 AS (SELECT task_id, coalesce(min(ts) FILTER (WHERE event_type = 'task-sent'), min(ts)) AS t0
+       FROM task_events GROUP BY task_id)
+SELECT CAST(t0.t0 AS DATE) AS day, s.task_name, count(*) AS n_tasks,
+  count(*) FILTER (WHERE state = 'SUCCESS') AS n_success, count(*) FILTER (WHERE state = 'FAILURE') AS n_failure,
+  count(*) FILTER (WHERE state = 'REVOKED') AS n_revoked,
+  count(*) FILTER (WHERE state NOT IN ('SUCCESS', 'FAILURE', 'REVOKED')) AS n_unfinished,
+  count(*) FILTER (WHERE state = 'FAILURE') / count(*) AS failure_rate
+FROM states s JOIN t0 USING (task_id) GROUP BY ALL"""
+
+STUCK_JOBS_SQL = f"""WITH {DOCUMENTS}, {TASK_STATES},
+j AS (SELECT coalesce(d.job_id, s.task_id) AS job_id, coalesce(s.state, 'PENDING') AS state, d.status,
+             greatest(s.state_at, d.written_at) AS last_activity
+      FROM docs d FULL JOIN states s ON d.job_id = s.task_id),
+a AS (SELECT max(collected_at) AS as_of FROM task_events)
+SELECT job_id, state, status, last_activity, (epoch_us(as_of) - epoch_us(last_activity)) / 1e6 AS idle_s
+FROM j, a WHERE state IN ('PENDING', 'RECEIVED', 'STARTED', 'RETRY')
+  AND (status IS NULL OR status NOT IN ('Finished', 'Spark job finished...', 'Failed'))
+  AND (epoch_us(as_of) - epoch_us(last_activity)) / 1e6 > 3600"""
+
+WORKER_LOAD_SQL = """WITH e AS (SELECT DISTINCT * FROM task_events
+  WHERE event_type IN ('task-started', 'task-succeeded', 'task-failed'))
+SELECT hostname, date_trunc('hour', ts) AS hour,
+  count(*) FILTER (WHERE event_type = 'task-started') AS n_started,
+  count(*) FILTER (WHERE event_type = 'task-succeeded') AS n_succeeded,
+  count(*) FILTER (WHERE event_type = 'task-failed') AS n_failed,
+  coalesce(sum(runtime) FILTER (WHERE event_type = 'task-succeeded'), 0.0) AS runtime_s
+FROM e GROUP BY ALL"""
+
+TASK_RETRY_COUNTS_SQL = f"""WITH {TASK_STATES},
+r AS (SELECT task_id, count(*) FILTER (WHERE event_type = 'task-retried') AS n_retries,
+        max(retries) AS max_retries,
+        coalesce(list(DISTINCT exception ORDER BY exception) FILTER (
+          WHERE event_type = 'task-retried' AND exception IS NOT NULL), []) AS exceptions
+      FROM (SELECT DISTINCT * FROM task_events) GROUP BY task_id)
+SELECT r.task_id, r.n_retries, r.max_retries, r.exceptions, s.state AS final_state
+FROM r JOIN states s USING (task_id) WHERE r.n_retries > 0"""
+
+TASK_EVENT_DEDUP_SQL = """SELECT task_id, task_name, event_type, hostname, ts, runtime, retries, exception, result,
+  min(collected_at) AS collected_at, count(*) AS n_copies FROM task_events GROUP BY ALL"""
+
+QUEUE_WAIT_STATS_SQL = f"""WITH {_DURATIONS},
+d AS (SELECT CAST(sent_at AS DATE) AS day, task_name, wait_s FROM dur
+      WHERE sent_at IS NOT NULL AND wait_s IS NOT NULL)
+SELECT day, task_name, count(*) AS n,
+  list(wait_s ORDER BY wait_s)[CAST(greatest(ceil(0.5 * count(*)), 1) AS BIGINT)] AS p50_s,
+  list(wait_s ORDER BY wait_s)[CAST(greatest(ceil(0.9 * count(*)), 1) AS BIGINT)] AS p90_s,
+  list(wait_s ORDER BY wait_s)[CAST(greatest(ceil(0.99 * count(*)), 1) AS BIGINT)] AS p99_s,
+  max(wait_s) AS max_s FROM d GROUP BY day, task_name"""
+
+ORPHAN_JOBS_SQL = """WITH r AS (SELECT job_id AS id, count(*) AS n FROM record_writes GROUP BY job_id),
+e AS (SELECT task_id AS id, count(*) AS n, min(task_name) AS task_name FROM task_events GROUP BY task_id)
+SELECT id, 'record_only' AS side, CAST(NULL AS VARCHAR) AS task_name, n AS n_rows
+FROM r WHERE id NOT IN (SELECT id FROM e)
+UNION ALL SELECT id, 'events_only', task_name, n FROM e WHERE id NOT IN (SELECT id FROM r)"""
+
+FALSE_SUCCESS_JOBS_SQL = f"""WITH {DOCUMENTS}, {TASK_STATES}
+SELECT d.job_id, s.task_name, d.status, s.state_at, s.info AS task_result
+FROM docs d JOIN states s ON d.job_id = s.task_id WHERE s.state = 'SUCCESS' AND d.status = 'Failed'"""
+
+JOB_PHASE_SUMMARY_SQL = f"""WITH {DOCUMENTS}
+SELECT index_name, CASE WHEN status = 'Spark job pending' THEN 'pending'
+    WHEN status IN ('Started', 'Spark job started...') THEN 'started'
+    WHEN status IN ('Finished', 'Spark job finished...') THEN 'finished'
+    WHEN status = 'Failed' THEN 'failed' ELSE 'other' END AS phase,
+  count(*) AS n_jobs, avg(current) AS mean_current FROM docs GROUP BY ALL"""
+
+STORE_JOB_RESULTS_SQL = """SELECT job_id, arg_max(result, version) AS result FROM record_writes
+WHERE result IS NOT NULL GROUP BY job_id"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colcensus.operators import uploads as U
 from colcensus.operators.web import normalize_upload_urls as _normalize_urls
 from colcensus.plans.outputs import run_folder, write_and_reload, write_table
+from colcensus.plans.sql_common import CLEAN_LINES, DELIMITED
 from colcensus.sinks.keyed_store import KeyedStore
 from colcensus.sources.tables import read_table
 from colcensus.sources.uploads import clean_lines
@@ -131,3 +132,115 @@ def upload_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_upload_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalize_urls(read_table(spark, data_dir, "uploads"))
+
+
+# ---- reference SQL (DuckDB) stating each job's result --------------------
+
+UPLOAD_LINES_CLEAN_SQL = f"WITH {CLEAN_LINES} SELECT upload_id, line_no, value FROM clean"
+
+UPLOAD_HEADERS_SQL = f"""WITH {DELIMITED}
+SELECT upload_id, CAST(generate_subscripts(hf, 1) - 1 AS INTEGER) AS pos, unnest(hf) AS name FROM hdr"""
+
+SPLIT_LINE_FIELDS_SQL = f"""WITH {DELIMITED}
+SELECT upload_id, line_no, CAST(len(f) AS INTEGER) AS n_fields, f[1] AS first_field, f[-1] AS last_field
+FROM (SELECT upload_id, line_no, string_split(value, ',') AS f FROM delim)"""
+
+DELIMITED_CELLS_SQL = f"""WITH {DELIMITED}
+SELECT upload_id, line_no, CAST(pos AS INTEGER) AS pos, hf[pos + 1] AS column_name, f[pos + 1] AS value
+FROM (SELECT *, unnest(range(least(len(f), width))) AS pos FROM data)"""
+
+_PROFILE_CTES = """,
+bad AS (SELECT DISTINCT upload_id FROM data WHERE len(f) < width),
+cells AS (SELECT upload_id, pos, f[pos + 1] AS v FROM (SELECT *, unnest(range(width)) AS pos FROM data)),
+cnt AS (SELECT upload_id, pos, count(DISTINCT v) + coalesce(max(CAST(v IS NULL AS BIGINT)), 0) AS nd
+        FROM cells GROUP BY upload_id, pos),
+tot AS (SELECT upload_id, count(*) AS n FROM data GROUP BY upload_id),
+hpos AS (SELECT upload_id, hf, unnest(range(width)) AS pos FROM hdr)"""
+
+_PROFILE_SELECT = """
+SELECT hp.upload_id, CAST(hp.pos AS INTEGER) AS pos, hp.hf[hp.pos + 1] AS column_name,
+       coalesce(cnt.nd, 0) AS n_distinct, coalesce(tot.n, 0) AS total_records
+FROM hpos hp LEFT JOIN cnt USING (upload_id, pos) LEFT JOIN tot USING (upload_id)"""
+
+PROFILE_UPLOADS_SQL = (f"WITH {DELIMITED}{_PROFILE_CTES}{_PROFILE_SELECT}"
+                       " WHERE hp.upload_id NOT IN (SELECT upload_id FROM bad)")
+
+PROFILE_UPLOADS_LENIENT_SQL = f"WITH {DELIMITED}{_PROFILE_CTES}{_PROFILE_SELECT}"
+
+PROFILE_RESULT_JSON_SQL = f"""WITH {DELIMITED}{_PROFILE_CTES},
+prof AS (SELECT hp.upload_id, hp.pos, hp.hf[hp.pos + 1] AS column_name,
+       coalesce(cnt.nd, 0) AS n_distinct, coalesce(tot.n, 0) AS total_records
+       FROM hpos hp LEFT JOIN cnt USING (upload_id, pos) LEFT JOIN tot USING (upload_id)
+       WHERE hp.upload_id NOT IN (SELECT upload_id FROM bad)),
+entries AS (SELECT upload_id, 'total_records' AS k, any_value(total_records) AS v, -1 AS pos
+            FROM prof GROUP BY upload_id
+            UNION ALL SELECT upload_id, column_name, n_distinct, pos FROM prof),
+last AS (SELECT upload_id, k, arg_max(v, pos) AS v FROM entries GROUP BY upload_id, k)
+SELECT upload_id, CAST(to_json(map(list(k ORDER BY k), list(v ORDER BY k))) AS VARCHAR) AS result
+FROM last GROUP BY upload_id"""
+
+RAGGED_LINE_QUARANTINE_SQL = f"""WITH {DELIMITED}
+SELECT upload_id, line_no, CAST(len(f) AS INTEGER) AS n_fields, CAST(width AS INTEGER) AS header_width,
+       CASE WHEN len(f) < width THEN 'short' ELSE 'long' END AS kind, value
+FROM data WHERE len(f) <> width"""
+
+HEADER_NAME_CLASHES_SQL = f"""WITH {DELIMITED},
+names AS (SELECT upload_id, CAST(generate_subscripts(hf, 1) - 1 AS INTEGER) AS pos, unnest(hf) AS name FROM hdr)
+SELECT upload_id, name, CAST(count(*) AS INTEGER) AS n_positions, list(pos ORDER BY pos) AS positions,
+       name = 'total_records' AS collides_with_count
+FROM names GROUP BY upload_id, name HAVING count(*) >= 2 OR name = 'total_records'"""
+
+UPLOAD_HEADER_VARIANTS_SQL = f"""WITH {DELIMITED}
+SELECT header, count(*) AS n_uploads, CAST(any_value(width) AS INTEGER) AS width,
+       min(uploaded_at) AS first_seen, min(upload_id) AS example_upload_id
+FROM hdr JOIN uploads USING (upload_id) GROUP BY header"""
+
+UPLOAD_VALIDATION_SQL = f"""WITH {CLEAN_LINES},
+hdr AS (SELECT upload_id, value AS header, len(string_split(value, ',')) AS width FROM clean WHERE is_first),
+per AS (SELECT c.upload_id, count(*) AS n_lines,
+          bool_or(c.is_first AND starts_with(u.value, chr(65279))) AS has_bom,
+          count(*) FILTER (WHERE suffix(u.value, chr(13))) AS n_crlf,
+          count(*) FILTER (WHERE c.value = '') AS n_blank,
+          CAST(max(length(c.value)) AS INTEGER) AS max_line_chars,
+          count(*) FILTER (WHERE c.value <> h.header AND len(string_split(c.value, ',')) < h.width) AS n_short,
+          count(*) FILTER (WHERE c.value <> h.header AND len(string_split(c.value, ',')) > h.width) AS n_long,
+          CAST(any_value(h.width) AS INTEGER) AS width
+        FROM clean c JOIN upload_lines u USING (upload_id, line_no) JOIN hdr h USING (upload_id)
+        GROUP BY c.upload_id)
+SELECT k.upload_id, k.is_delimited, coalesce(p.n_lines, 0) AS n_lines, coalesce(p.has_bom, false) AS has_bom,
+       coalesce(p.n_crlf, 0) AS n_crlf, coalesce(p.n_blank, 0) AS n_blank, p.max_line_chars,
+       CASE WHEN k.is_delimited AND p.n_lines IS NOT NULL THEN p.width END AS header_width,
+       CASE WHEN k.is_delimited AND p.n_lines IS NOT NULL THEN p.n_short END AS n_short,
+       CASE WHEN k.is_delimited AND p.n_lines IS NOT NULL THEN p.n_long END AS n_long,
+       CASE WHEN p.n_lines IS NULL THEN 'empty'
+            WHEN k.is_delimited AND p.n_short > 0 THEN 'ragged' ELSE 'ok' END AS status
+FROM kinds k LEFT JOIN per p USING (upload_id)"""
+
+DUPLICATE_LINES_SQL = f"""WITH {CLEAN_LINES}
+SELECT upload_id, value, count(*) AS n, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM clean GROUP BY upload_id, value HAVING count(*) >= 2"""
+
+DUPLICATE_UPLOADS_SQL = """WITH content AS (
+  SELECT upload_id, list(value ORDER BY line_no) AS seq, count(*) AS n_lines FROM upload_lines GROUP BY upload_id),
+grp AS (SELECT seq, min(upload_id) AS group_id, count(*) AS n_uploads FROM content GROUP BY seq HAVING count(*) >= 2)
+SELECT c.upload_id, g.group_id, g.n_uploads, c.n_lines FROM content c JOIN grp g USING (seq)"""
+
+UPLOAD_VERSIONS_SQL = """WITH n AS (SELECT upload_id, count(*) AS n FROM upload_lines GROUP BY upload_id),
+u AS (SELECT object_name, upload_id, uploaded_at, coalesce(n.n, 0) AS n_lines,
+             count(*) OVER (PARTITION BY object_name) AS n_versions
+      FROM uploads LEFT JOIN n USING (upload_id))
+SELECT object_name, upload_id,
+       CAST(row_number() OVER w AS INTEGER) AS version, uploaded_at, n_lines,
+       lag(upload_id) OVER w AS prev_upload_id, n_lines - lag(n_lines) OVER w AS line_delta
+FROM u WHERE n_versions >= 2 WINDOW w AS (PARTITION BY object_name ORDER BY uploaded_at, upload_id)"""
+
+NORMALIZE_UPLOAD_URLS_SQL = """WITH p AS (
+  SELECT upload_id, lower(regexp_extract(url, '^([^:/]+)://([^/]*)/(.*)$', 1)) AS scheme,
+         regexp_extract(url, '^([^:/]+)://([^/]*)/(.*)$', 2) AS host,
+         regexp_extract(url, '^([^:/]+)://([^/]*)/(.*)$', 3) AS rest FROM uploads),
+b AS (SELECT *, CASE WHEN scheme IN ('s3n', 's3a', 's3') THEN host
+                     WHEN scheme = 'https' THEN split_part(host, '.', 1) END AS bucket FROM p)
+SELECT upload_id, scheme, bucket,
+       CASE WHEN bucket IS NOT NULL THEN url_decode(replace(rest, '+', ' ')) END AS object_key,
+       CASE WHEN bucket IS NOT NULL THEN 's3a://' || bucket || '/' || rest END AS path
+FROM b"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colcensus.operators import words as W
 from colcensus.operators.sketches import heavy_hitters
 from colcensus.plans.outputs import run_folder, write_and_reload
+from colcensus.plans.sql_common import TEXT_TOKENS
 from colcensus.sinks.render import write_text_per_group
 from colcensus.sources.tables import read_table
 from colcensus.sources.uploads import text_lines
@@ -69,3 +70,41 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent non-empty tokens from a bounded-error summary."""
     tokens = W.tokenize(_text_lines(spark, data_dir), keep=()).where(F.col("word") != "")
     return heavy_hitters(tokens, k=100, epsilon=0.0001)
+
+
+# ---- reference SQL (DuckDB) stating each job's result --------------------
+
+COUNT_UPLOAD_WORDS_SQL = f"""WITH {TEXT_TOKENS}
+SELECT upload_id, word, count(*) AS cnt FROM tokens GROUP BY upload_id, word"""
+
+TOKENIZE_LINES_SQL = f"""WITH {TEXT_TOKENS}
+SELECT upload_id, line_no, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS token_pos, unnest(t) AS word
+FROM (SELECT upload_id, line_no, string_split(value, ' ') AS t FROM tlines)"""
+
+GLOBAL_WORD_COUNT_SQL = f"""WITH {TEXT_TOKENS}
+SELECT word, count(*) AS cnt, count(DISTINCT upload_id) AS n_uploads FROM tokens GROUP BY word"""
+
+TOP_WORDS_PER_UPLOAD_SQL = f"""WITH {TEXT_TOKENS},
+c AS (SELECT upload_id, word, count(*) AS cnt FROM tokens WHERE word <> '' GROUP BY upload_id, word),
+r AS (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY cnt DESC, word) AS rk FROM c)
+SELECT upload_id, CAST(rk AS INTEGER) AS rank, word, cnt FROM r WHERE rk <= 10"""
+
+UPLOAD_VOCABULARY_STATS_SQL = f"""WITH {TEXT_TOKENS},
+l AS (SELECT upload_id, count(*) AS n_lines, count(*) FILTER (WHERE value = '') AS n_blank,
+             CAST(max(length(value)) AS INTEGER) AS max_line_chars FROM tlines GROUP BY upload_id),
+t AS (SELECT upload_id, count(*) AS n_tokens, count(*) FILTER (WHERE word = '') AS n_empty_tokens,
+             count(DISTINCT word) AS n_distinct FROM tokens GROUP BY upload_id)
+SELECT upload_id, n_lines, n_blank, n_tokens, n_empty_tokens, n_distinct, max_line_chars
+FROM l JOIN t USING (upload_id)"""
+
+NON_ASCII_WORDS_SQL = f"""WITH {TEXT_TOKENS}
+SELECT word, count(*) AS cnt, nfc_normalize(word) = word AS is_nfc FROM tokens
+WHERE regexp_matches(word, '[^\\x00-\\x7F]') GROUP BY word"""
+
+WORD_COUNT_JSON_SQL = f"""WITH {TEXT_TOKENS},
+c AS (SELECT upload_id, word, count(*) AS cnt FROM tokens GROUP BY upload_id, word)
+SELECT upload_id, CAST(to_json(map(list(word ORDER BY word), list(cnt ORDER BY word))) AS VARCHAR) AS result
+FROM c GROUP BY upload_id"""
+
+WORD_COUNT_LINES_SQL = f"""WITH {TEXT_TOKENS}
+SELECT upload_id, word || ': ' || CAST(count(*) AS VARCHAR) AS line FROM tokens GROUP BY upload_id, word"""

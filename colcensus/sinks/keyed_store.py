@@ -11,19 +11,22 @@ pushes down to the scan.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.session import local_path
+
+def batch_generation(batch_id: int, suffix: str = "") -> str:
+    """Generation of a streaming batch; ``suffix`` orders a write just after that batch."""
+    return f"b{int(batch_id):020d}{suffix}"
 
 
 def _generation(batch_id=None) -> str:
     if batch_id is not None:
-        return f"b{int(batch_id):020d}"
+        return batch_generation(batch_id)
     return f"t{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
@@ -33,18 +36,25 @@ class KeyedStore:
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
 
-    def write(self, df: DataFrame, batch_id=None) -> str:
-        """Store ``df``'s rows, replacing earlier rows with the same key. Returns the generation."""
-        gen = _generation(batch_id)
+    def write(self, df: DataFrame, batch_id=None, generation: str = None) -> str:
+        """Store ``df``'s rows, replacing earlier rows with the same key. Returns the generation.
+
+        Stores fed by a stream use batch generations only (``batch_id`` or a
+        ``generation`` from :func:`batch_generation`); other stores use the
+        default time-ordered generations.
+        """
+        gen = generation or _generation(batch_id)
         deduped = df.dropDuplicates(self.key)
         deduped.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(
             f"{self.path}/gen={gen}")
         return gen
 
-    def _generations_exist(self) -> bool:
-        if self.path.startswith(("file:", "/")):
-            p = local_path(self.path)
-            return os.path.isdir(p) and any(n.startswith("gen=") for n in os.listdir(p))
+    def has_data(self) -> bool:
+        """Whether any generation has been written."""
+        try:
+            self.spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return False
         return True
 
     def read_all(self) -> DataFrame:

@@ -12,6 +12,7 @@ checkpoint folder, which keeps the plan short and survives lost executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,35 +20,59 @@ from colcensus.session import checkpoint_root
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame = None,
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``edges`` has columns ``src, dst`` (undirected); ``nodes`` (column ``node``)
     may add isolated nodes. Returns ``node, label``.
+
+    One round is one join (labels sent along edges), one grouped ``min`` that
+    also keeps each node's previous label, a hooking step (a node whose label
+    dropped hands the new label to its old label's node, as in Shiloach-Vishkin)
+    and one join that jumps each label to its label's label. Rounds are persisted (memory and disk) and every
+    ``checkpoint_every``-th round is checkpointed to the shared folder, which
+    bounds both the lineage and the work a lost executor costs. The loop ends
+    when no label changed.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
+    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
     all_nodes = both.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().withColumn("label", F.col("node")).checkpoint()
 
+    held = []
     for round_no in range(1, max_rounds + 1):
-        via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("nbr_label")).withColumnRenamed("dst", "node")
-        stepped = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr_label", "label")).alias("label"))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        previous = labels.withColumnRenamed("label", "previous")
-        changed = jumped.join(previous, "node").where(F.col("label") != F.col("previous")) \
-            .limit(1).count()
-        labels = jumped
+        sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(False).alias("own"))
+        mine = labels.select("node", "label", F.lit(True).alias("own"))
+        stepped = sent.unionByName(mine).groupBy("node").agg(
+            F.min("label").alias("label"),
+            F.min(F.when(F.col("own"), F.col("label"))).alias("previous"))
+        # Hooking: a node whose label dropped hands the new label to its old
+        # label's node, so whole label trees move at once.
+        hooks = stepped.where(F.col("label") < F.col("previous")).select(
+            F.col("previous").alias("node"), "label", F.lit(None).cast(stepped.schema["previous"].dataType)
+            .alias("previous"))
+        merged = stepped.unionByName(hooks).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("previous").alias("previous")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = merged.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "previous")
+        held.append(merged)
+        if round_no % checkpoint_every == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = jumped.where(F.col("label") != F.col("previous")).limit(1).count()
+        for old in held:
+            old.unpersist()
+        held = [jumped]
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

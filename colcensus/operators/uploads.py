@@ -22,6 +22,7 @@ from colcensus.functions.fields import split_fields, strip_bom, strip_trailing_c
 from colcensus.sources.uploads import (
     clean_lines,
     delimited_lines,
+    first_lines,
     is_delimited_name,
     line_ranks,
     upload_headers,
@@ -72,60 +73,87 @@ def _profile_with_status(tagged: DataFrame, headers: DataFrame, lenient: bool) -
     )
 
 
-def _profile_parts(uploads: DataFrame, lines: DataFrame, lenient: bool):
-    selected = _select_uploads(uploads, lines, delimited=True)
-    headers = upload_headers(selected)
-    tagged = delimited_lines(uploads, lines)
+def _profile_parts(uploads: DataFrame, lines: DataFrame, lenient: bool, headers=None):
+    """Profile rows of every delimited upload with lines, with ``n_lines`` and ``n_short``.
+
+    ``headers`` (from :func:`delimited_headers`) may be passed in already
+    materialised; it is used twice, for the lines and for the header positions.
+    """
+    if headers is None:
+        headers = upload_headers(_select_uploads(uploads, lines, delimited=True))
+    tagged = delimited_lines(uploads, lines, headers)
     return _profile_with_status(tagged, headers, lenient)
 
 
-def profile_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def profile_with_status(uploads: DataFrame, lines: DataFrame, headers=None) -> DataFrame:
+    """The strict profile before failed uploads are dropped.
+
+    Columns ``upload_id, pos, column_name, n_distinct, n_lines, total_records,
+    n_short``; an upload fails when its ``n_short`` (data lines shorter than the
+    header) is above 0. Jobs that need both the profile and the failures
+    compute this once and split it with :func:`split_profile`.
+    """
+    return _profile_parts(uploads, lines, lenient=False, headers=headers)
+
+
+def split_profile(status: DataFrame, uploads: DataFrame, headers_seen: DataFrame = None):
+    """``(profile, failures)`` from :func:`profile_with_status` rows.
+
+    Delimited uploads without any profile row have no lines and fail as such.
+    """
+    profile = status.where(F.col("n_short") == 0).select(
+        "upload_id", "pos", "column_name", "n_distinct", "total_records")
+    short = status.where(F.col("n_short") > 0).groupBy("upload_id").agg(
+        F.max("n_short").alias("n_short_lines")).select(
+        "upload_id", F.lit("short data line").alias("reason"), "n_short_lines")
+    delimited = uploads.where(is_delimited_name("object_name")).select("upload_id")
+    seen = status.select("upload_id") if headers_seen is None else headers_seen
+    empty = delimited.join(seen, "upload_id", "left_anti").select(
+        "upload_id", F.lit("no lines").alias("reason"), F.lit(0).cast("long").alias("n_short_lines"))
+    return profile, short.unionByName(empty)
+
+
+def profile_uploads(uploads: DataFrame, lines: DataFrame, headers=None) -> DataFrame:
     """Row count and exact distinct values per header column of every delimited upload.
 
     An upload fails - and gives no rows - when it has no lines or any data line
     has fewer fields than its header; fields past the header width are ignored.
     Lines equal to the header are not data. Values are raw strings, ``''`` included.
     """
-    prof = _profile_parts(uploads, lines, lenient=False)
+    prof = _profile_parts(uploads, lines, lenient=False, headers=headers)
     return prof.where(F.col("n_short") == 0).select(
         "upload_id", "pos", "column_name", "n_distinct", "total_records")
 
 
 def profile_failures(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Delimited uploads the profile rejects: ``upload_id, reason, n_short_lines``."""
-    prof = _profile_parts(uploads, lines, lenient=False)
-    short = prof.where(F.col("n_short") > 0).select(
-        "upload_id", F.lit("short data line").alias("reason"), F.col("n_short").alias("n_short_lines")
-    ).distinct()
-    delimited = uploads.where(is_delimited_name("object_name")).select("upload_id")
-    empty = delimited.join(lines.select("upload_id"), "upload_id", "left_anti").select(
-        "upload_id", F.lit("no lines").alias("reason"), F.lit(0).cast("long").alias("n_short_lines"))
-    return short.unionByName(empty)
+    return split_profile(profile_with_status(uploads, lines), uploads)[1]
 
 
-def profile_uploads_lenient(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def profile_uploads_lenient(uploads: DataFrame, lines: DataFrame, headers=None) -> DataFrame:
     """As :func:`profile_uploads`, but short lines are padded with NULL instead of failing.
 
     NULL then counts as one distinct value at the positions some line lacks.
     """
-    prof = _profile_parts(uploads, lines, lenient=True)
+    prof = _profile_parts(uploads, lines, lenient=True, headers=headers)
     return prof.select("upload_id", "pos", "column_name", "n_distinct", "total_records")
 
 
-def approx_upload_profile(uploads: DataFrame, lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_upload_profile(uploads: DataFrame, lines: DataFrame, rsd: float = 0.01,
+                          headers=None) -> DataFrame:
     """Approximate distinct values per column of each delimited upload, in one aggregate.
 
     HyperLogLog++ sketches are merged per (upload, position), so no shuffle on the
     cell values is needed. Uploads and failures follow :func:`profile_uploads`.
     """
-    tagged = delimited_lines(uploads, lines)
-    data = tagged.where("is_data")
+    if headers is None:
+        headers = upload_headers(_select_uploads(uploads, lines, delimited=True))
+    data = delimited_lines(uploads, lines, headers).where("is_data")
     cells = data.select("upload_id", F.posexplode(F.slice(split_fields("value"), 1, F.col("width")))
                         .alias("pos", "v"))
     counts = cells.groupBy("upload_id", "pos").agg(
         F.approx_count_distinct("v", rsd).alias("n_distinct_approx"),
         F.count(F.lit(1)).alias("n_lines"))
-    headers = upload_headers(_select_uploads(uploads, lines, delimited=True))
     hdr = header_columns(headers)
     joined = hdr.join(counts, ["upload_id", "pos"], "left").select(
         "upload_id", "pos", F.col("name").alias("column_name"),
@@ -217,9 +245,7 @@ def upload_header_variants(uploads: DataFrame, headers: DataFrame) -> DataFrame:
 def upload_validation(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """One validation row per upload: emptiness, BOM, CRLF, blank, short and long lines."""
     kinds = uploads.select("upload_id", is_delimited_name("object_name").alias("is_delimited"))
-    firsts = lines.groupBy("upload_id").agg(
-        F.min("line_no").alias("first_line_no"),
-        F.min_by("value", "line_no").alias("raw_header"))
+    firsts = first_lines(lines)
     tagged = lines.join(firsts, "upload_id")
     is_first = F.col("line_no") == F.col("first_line_no")
     value = strip_bom(strip_trailing_cr("value"), is_first)

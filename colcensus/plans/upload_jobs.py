@@ -18,6 +18,18 @@ def _tables(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
 
 
+def materialised_headers(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
+                         out: str) -> DataFrame:
+    """Headers of delimited uploads written once to ``out`` and read back.
+
+    The table has one row per upload. Jobs that use it twice then scan the lines
+    for it only once, and Spark sees its real size when it decides whether to
+    broadcast it.
+    """
+    return write_and_reload(spark, U.delimited_headers(uploads, lines), f"{out}/headers",
+                            sort_by=("upload_id",))
+
+
 def upload_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload line with its trailing CR and first-line BOM removed."""
     return clean_lines(read_table(spark, data_dir, "upload_lines")).select(
@@ -48,26 +60,33 @@ def profile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uploads, lines = _tables(spark, data_dir)
     out = run_folder(spark, "profile_uploads")
-    write_table(U.profile_failures(uploads, lines), f"{out}/failures", sort_by=("upload_id",))
-    return write_and_reload(spark, U.profile_uploads(uploads, lines), f"{out}/profile",
-                            sort_by=("upload_id", "pos"))
+    headers = materialised_headers(spark, uploads, lines, out)
+    status = write_and_reload(spark, U.profile_with_status(uploads, lines, headers),
+                              f"{out}/status", sort_by=("upload_id", "pos"))
+    profile, failures = U.split_profile(status, uploads)
+    write_table(failures, f"{out}/failures", sort_by=("upload_id",))
+    return write_and_reload(spark, profile, f"{out}/profile", sort_by=("upload_id", "pos"))
 
 
 def profile_uploads_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, lines = _tables(spark, data_dir)
-    return U.profile_uploads_lenient(uploads, lines)
+    headers = materialised_headers(spark, uploads, lines, run_folder(spark, "profile_uploads_lenient"))
+    return U.profile_uploads_lenient(uploads, lines, headers)
 
 
 def approx_upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, lines = _tables(spark, data_dir)
-    return U.approx_upload_profile(uploads, lines)
+    headers = materialised_headers(spark, uploads, lines, run_folder(spark, "approx_upload_profile"))
+    return U.approx_upload_profile(uploads, lines, headers=headers)
 
 
 def profile_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's published profile JSON, also stored in the result store under its id."""
     uploads, lines = _tables(spark, data_dir)
-    results = U.profile_result_json(U.profile_uploads(uploads, lines))
-    store = KeyedStore(spark, f"{run_folder(spark, 'profile_result_json')}/results", "upload_id")
+    out = run_folder(spark, "profile_result_json")
+    headers = materialised_headers(spark, uploads, lines, out)
+    results = U.profile_result_json(U.profile_uploads(uploads, lines, headers))
+    store = KeyedStore(spark, f"{out}/results", "upload_id")
     store.write(results)
     return store.read_all().select("upload_id", "result")
 

@@ -61,26 +61,33 @@ def text_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return clean_lines(_select_uploads(uploads, lines, delimited=False))
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each upload's first line: ``upload_id, first_line_no, raw_header``.
+
+    The least line number is a hash aggregate over two narrow columns; the line
+    itself is then picked out by a join on ``(upload_id, line_no)`` against that
+    one-row-per-upload table, so no line is sorted or gathered per upload.
+    """
+    firsts = first_line_numbers(lines)
+    picked = lines.select("upload_id", F.col("line_no").alias("first_line_no"),
+                          F.col("value").alias("raw_header"))
+    return picked.join(firsts, ["upload_id", "first_line_no"])
+
+
 def upload_headers(lines: DataFrame) -> DataFrame:
     """One row per upload with lines: its cleaned first line, split on commas.
 
-    Columns ``upload_id, first_line_no, header, header_fields, width``. The first
-    line is found with ``min_by``, a partial aggregate, so no upload's lines are
-    gathered in one place.
+    Columns ``upload_id, first_line_no, header, header_fields, width``.
     """
-    firsts = lines.groupBy("upload_id").agg(
-        F.min("line_no").alias("first_line_no"),
-        F.min_by("value", "line_no").alias("raw_header"),
-    )
     header = strip_bom(strip_trailing_cr("raw_header"))
     return (
-        firsts.select("upload_id", "first_line_no", header.alias("header"))
+        first_lines(lines).select("upload_id", "first_line_no", header.alias("header"))
         .withColumn("header_fields", split_fields("header"))
         .withColumn("width", F.size("header_fields"))
     )
 
 
-def delimited_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def delimited_lines(uploads: DataFrame, lines: DataFrame, headers: DataFrame = None) -> DataFrame:
     """Cleaned lines of delimited uploads, each tagged with its upload's header.
 
     Columns: ``upload_id, line_no, value, is_first, is_data, header, header_fields,
@@ -88,7 +95,8 @@ def delimited_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     line and repeated header lines are not data.
     """
     selected = _select_uploads(uploads, lines, delimited=True)
-    headers = upload_headers(selected)
+    if headers is None:
+        headers = upload_headers(selected)
     tagged = selected.join(headers, "upload_id")
     is_first = F.col("line_no") == F.col("first_line_no")
     value = strip_bom(strip_trailing_cr("value"), is_first)

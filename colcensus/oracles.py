@@ -31,30 +31,6 @@ def reference_sql() -> dict:
     return found
 
 
-class _Lazy(dict):
-    def _load(self):
-        if not self:
-            self.update({k: v[1] for k, v in reference_sql().items()})
-
-    def __iter__(self):
-        self._load()
-        return super().__iter__()
-
-    def items(self):
-        self._load()
-        return super().items()
-
-    def keys(self):
-        self._load()
-        return super().keys()
-
-    def __getitem__(self, k):
-        self._load()
-        return super().__getitem__(k)
-
-    def __len__(self):
-        self._load()
-        return super().__len__()
-
-
-ORACLES = _Lazy()
+def reference_sql_texts() -> dict:
+    """``{job name: SQL}``."""
+    return {name: sql for name, (_, sql) in reference_sql().items()}

@@ -25,7 +25,11 @@ def readable_path(path: str) -> str:
 
 
 def read_lines(spark: SparkSession, path) -> DataFrame:
-    """Text as one row per line (``value``), blank lines kept; line ends are ``\\n``, ``\\r\\n`` or ``\\r``."""
+    """Text as one row per line (``value``), blank lines kept.
+
+    Line ends are ``\\n``, ``\\r\\n`` or ``\\r``; Spark's reader also drops a UTF-8
+    byte-order mark at the start of a file.
+    """
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.text([readable_path(p) for p in paths])
 

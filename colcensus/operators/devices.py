@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from colcensus.functions.fields import field, is_missing, is_real_handle, split_fields
 from colcensus.operators.missing import floored_percentage, missing_count, present_count
 from colcensus.operators.profiling import distinct_with_null
+from colcensus.sources.tables import spread
 from colcensus.sources.uploads import DEVICE_COLUMNS
 
 REPORT_COLUMNS = ("total_records", "num_uniq_handles", "num_unique_deviceid",
@@ -21,7 +22,7 @@ REPORT_COLUMNS = ("total_records", "num_uniq_handles", "num_unique_deviceid",
 
 def _device_report_from_lines(lines: DataFrame) -> DataFrame:
     f = split_fields("value")
-    per_line = lines.select("upload_id", f.alias("f"))
+    per_line = spread(lines).select("upload_id", f.alias("f"))
     agg = per_line.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(~field("f", 0).contains("-1")).alias("num_uniq_handles"),

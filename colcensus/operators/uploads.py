@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from colcensus.functions.csvparse import parse_csv_line
 from colcensus.functions.fields import split_fields, strip_bom, strip_trailing_cr
+from colcensus.sources.tables import spread
 from colcensus.sources.uploads import (
     clean_lines,
     delimited_lines,
@@ -43,7 +44,7 @@ def delimited_headers(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _cell_counts(tagged: DataFrame, lenient: bool) -> DataFrame:
     """Per (upload, header position): distinct values and number of lines having it."""
-    data = tagged.where("is_data")
+    data = spread(tagged.where("is_data"))
     fields = split_fields("value")
     if lenient:
         # Pad short lines with NULL up to the header width.
@@ -148,7 +149,7 @@ def approx_upload_profile(uploads: DataFrame, lines: DataFrame, rsd: float = 0.0
     """
     if headers is None:
         headers = upload_headers(_select_uploads(uploads, lines, delimited=True))
-    data = delimited_lines(uploads, lines, headers).where("is_data")
+    data = spread(delimited_lines(uploads, lines, headers).where("is_data"))
     cells = data.select("upload_id", F.posexplode(F.slice(split_fields("value"), 1, F.col("width")))
                         .alias("pos", "v"))
     counts = cells.groupBy("upload_id", "pos").agg(

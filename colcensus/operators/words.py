@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colcensus.functions.text import casefold_key, has_non_ascii, nfc, split_tokens
+from colcensus.sources.tables import spread
 from colcensus.sources.uploads import text_lines
 
 
 def tokenize(lines: DataFrame, col: str = "value", keep=("upload_id", "line_no")) -> DataFrame:
     """One row per space-separated token: ``*keep, token_pos, word``."""
-    return lines.select(*keep, F.posexplode(split_tokens(col)).alias("token_pos", "word")) \
+    return spread(lines).select(*keep, F.posexplode(split_tokens(col)).alias("token_pos", "word")) \
         .withColumn("token_pos", F.col("token_pos").cast("int"))
 
 
 def word_count(lines: DataFrame, col: str = "value", by=("upload_id",)) -> DataFrame:
     """Occurrences of every token, per ``by`` group: ``*by, word, cnt``."""
-    tokens = lines.select(*by, F.explode(split_tokens(col)).alias("word"))
+    tokens = spread(lines).select(*by, F.explode(split_tokens(col)).alias("word"))
     return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -14,16 +14,17 @@ from colcensus.operators.profiling import (
     null_profile,
     top_values,
 )
-from colcensus.plans.outputs import run_folder, write_table
+from colcensus.plans.outputs import run_folder, upload_side_tables, write_table
 from colcensus.plans.sql_common import DEVICES
 from colcensus.sinks.render import report_json
 from colcensus.sources.tables import read_table
 from colcensus.sources.uploads import DEVICE_COLUMNS, device_upload_lines
 
 
-def _device_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return device_upload_lines(read_table(spark, data_dir, "uploads"),
-                               read_table(spark, data_dir, "upload_lines"))
+def _device_lines(spark: SparkSession, data_dir: str, job: str = "device_lines") -> DataFrame:
+    uploads, lines = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
+    headers = upload_side_tables(spark, uploads, lines, run_folder(spark, job), headers=True)
+    return device_upload_lines(uploads, lines, headers)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

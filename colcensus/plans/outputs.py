@@ -24,3 +24,27 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, sort_by=(),
 
 def run_folder(spark: SparkSession, job: str) -> str:
     return work_dir(spark, job)
+
+
+def upload_side_tables(spark: SparkSession, uploads: DataFrame, lines: DataFrame, out: str,
+                       firsts: bool = False, headers: bool = False):
+    """Write the one-row-per-upload tables a job joins to the lines, and read them back.
+
+    ``firsts`` (least line number per upload) comes from two narrow columns;
+    ``headers`` (cleaned first line of each delimited upload) from one pass that
+    picks the first lines. Written once, each is scanned once however often the
+    job uses it, and Spark knows its real size: it broadcasts the table when it
+    is under the broadcast threshold and otherwise sort-merges, with adaptive
+    execution splitting the partitions of very large uploads.
+    """
+    from colcensus.sources.uploads import _select_uploads, first_line_numbers, upload_headers
+
+    result = []
+    if firsts:
+        result.append(write_and_reload(spark, first_line_numbers(lines), f"{out}/firsts",
+                                       sort_by=("upload_id",)))
+    if headers:
+        result.append(write_and_reload(
+            spark, upload_headers(_select_uploads(uploads, lines, delimited=True)),
+            f"{out}/headers", sort_by=("upload_id",)))
+    return result[0] if len(result) == 1 else tuple(result)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colcensus.operators import uploads as U
 from colcensus.operators.web import normalize_upload_urls as _normalize_urls
-from colcensus.plans.outputs import run_folder, write_and_reload, write_table
+from colcensus.plans.outputs import run_folder, upload_side_tables, write_and_reload, write_table
 from colcensus.plans.sql_common import CLEAN_LINES, DELIMITED
 from colcensus.sinks.keyed_store import KeyedStore
 from colcensus.sources.tables import read_table
@@ -20,20 +20,15 @@ def _tables(spark: SparkSession, data_dir: str):
 
 def materialised_headers(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
                          out: str) -> DataFrame:
-    """Headers of delimited uploads written once to ``out`` and read back.
-
-    The table has one row per upload. Jobs that use it twice then scan the lines
-    for it only once, and Spark sees its real size when it decides whether to
-    broadcast it.
-    """
-    return write_and_reload(spark, U.delimited_headers(uploads, lines), f"{out}/headers",
-                            sort_by=("upload_id",))
+    """Headers of delimited uploads, written once (see :func:`upload_side_tables`)."""
+    return upload_side_tables(spark, uploads, lines, out, headers=True)
 
 
 def upload_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload line with its trailing CR and first-line BOM removed."""
-    return clean_lines(read_table(spark, data_dir, "upload_lines")).select(
-        "upload_id", "line_no", "value")
+    lines = read_table(spark, data_dir, "upload_lines")
+    firsts = upload_side_tables(spark, None, lines, run_folder(spark, "upload_lines_clean"), firsts=True)
+    return clean_lines(lines, firsts).select("upload_id", "line_no", "value")
 
 
 def upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from colcensus.operators import words as W
 from colcensus.operators.sketches import heavy_hitters
-from colcensus.plans.outputs import run_folder, write_and_reload
+from colcensus.plans.outputs import run_folder, upload_side_tables, write_and_reload
 from colcensus.plans.sql_common import TEXT_TOKENS
 from colcensus.sinks.render import write_text_per_group
 from colcensus.sources.tables import read_table
 from colcensus.sources.uploads import text_lines
 
 
-def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_lines(read_table(spark, data_dir, "uploads"),
-                      read_table(spark, data_dir, "upload_lines"))
+def _text_lines(spark: SparkSession, data_dir: str, job: str = "text_lines") -> DataFrame:
+    uploads, lines = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
+    firsts = upload_side_tables(spark, uploads, lines, run_folder(spark, job), firsts=True)
+    return text_lines(uploads, lines, firsts)
 
 
 def count_upload_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,15 @@ def first_line_numbers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Every line with CR and first-line BOM removed: ``upload_id, line_no, value, is_first``."""
-    firsts = first_line_numbers(lines)
-    tagged = lines.join(firsts, "upload_id")
+def clean_lines(lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
+    """Every line with CR and first-line BOM removed: ``upload_id, line_no, value, is_first``.
+
+    ``firsts`` (``upload_id, first_line_no``, see :func:`first_line_numbers`) may
+    be passed in already written, so its real size decides whether it is broadcast.
+    """
+    if firsts is None:
+        firsts = first_line_numbers(lines)
+    tagged = lines.join(firsts.select("upload_id", "first_line_no"), "upload_id")
     is_first = F.col("line_no") == F.col("first_line_no")
     return tagged.select(
         "upload_id",
@@ -56,9 +61,9 @@ def _select_uploads(uploads: DataFrame, lines: DataFrame, delimited: bool) -> Da
     return lines.join(wanted.select("upload_id"), "upload_id", "left_semi")
 
 
-def text_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def text_lines(uploads: DataFrame, lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """Cleaned lines of text (not ``*.csv``) uploads."""
-    return clean_lines(_select_uploads(uploads, lines, delimited=False))
+    return clean_lines(_select_uploads(uploads, lines, delimited=False), firsts)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -119,9 +124,11 @@ def is_devices_header(header_fields) -> "F.Column":
     return first_five == F.array(*[F.lit(n) for n in DEVICE_COLUMNS])
 
 
-def device_upload_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def device_upload_lines(uploads: DataFrame, lines: DataFrame, headers: DataFrame = None) -> DataFrame:
     """Cleaned, header-tagged lines of devices uploads only."""
-    return delimited_lines(uploads, lines).where(is_devices_header("header_fields"))
+    if headers is not None:
+        headers = headers.where(is_devices_header("header_fields"))
+    return delimited_lines(uploads, lines, headers).where(is_devices_header("header_fields"))
 
 
 def line_ranks(lines: DataFrame) -> DataFrame:

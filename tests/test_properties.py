@@ -92,3 +92,40 @@ def test_components_match_union_find(spark, edges):
     if not nodes:
         want = {"n99": "n99"}
     assert got == want
+
+
+def test_identity_clusters_match_union_find_on_table(spark, sf001):
+    from colcensus.operators.devices import device_identity_clusters
+
+    rows = spark.read.parquet(f"{sf001}/device_rows.parquet").select("handle", "device_id").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    handles = set()
+    for h, d in rows:
+        if h is None or "-1" in h:
+            continue
+        handles.add(h)
+        find(("h", h))
+        if d is not None:
+            a, b = find(("h", h)), find(("d", d))
+            if a != b:
+                parent[a] = b
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    want = {}
+    for members in groups.values():
+        hs = sorted(n[1] for n in members if n[0] == "h")
+        nd = sum(1 for n in members if n[0] == "d")
+        for h in hs:
+            want[h] = (hs[0], len(hs), nd)
+    got = {r.handle: (r.cluster_id, r.n_handles, r.n_devices)
+           for r in device_identity_clusters(spark.read.parquet(f"{sf001}/device_rows.parquet")).collect()}
+    assert got == want

@@ -27,7 +27,7 @@ from colcensus.sources.uploads import (
     is_delimited_name,
     line_ranks,
     upload_headers,
-    _select_uploads,
+    select_uploads,
 )
 
 
@@ -39,7 +39,7 @@ def header_columns(headers: DataFrame) -> DataFrame:
 
 def delimited_headers(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per delimited upload with lines: ``upload_id, header, header_fields, width``."""
-    return upload_headers(_select_uploads(uploads, lines, delimited=True))
+    return upload_headers(select_uploads(uploads, lines, delimited=True))
 
 
 def _cell_counts(tagged: DataFrame, lenient: bool) -> DataFrame:
@@ -81,7 +81,7 @@ def _profile_parts(uploads: DataFrame, lines: DataFrame, lenient: bool, headers=
     materialised; it is used twice, for the lines and for the header positions.
     """
     if headers is None:
-        headers = upload_headers(_select_uploads(uploads, lines, delimited=True))
+        headers = upload_headers(select_uploads(uploads, lines, delimited=True))
     tagged = delimited_lines(uploads, lines, headers)
     return _profile_with_status(tagged, headers, lenient)
 
@@ -148,7 +148,7 @@ def approx_upload_profile(uploads: DataFrame, lines: DataFrame, rsd: float = 0.0
     cell values is needed. Uploads and failures follow :func:`profile_uploads`.
     """
     if headers is None:
-        headers = upload_headers(_select_uploads(uploads, lines, delimited=True))
+        headers = upload_headers(select_uploads(uploads, lines, delimited=True))
     data = spread(delimited_lines(uploads, lines, headers).where("is_data"))
     cells = data.select("upload_id", F.posexplode(F.slice(split_fields("value"), 1, F.col("width")))
                         .alias("pos", "v"))
@@ -189,7 +189,7 @@ def profile_result_json(profile: DataFrame) -> DataFrame:
 
 def split_line_fields(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Every cleaned line of delimited uploads split on commas: count, first and last field."""
-    cl = clean_lines(_select_uploads(uploads, lines, delimited=True))
+    cl = clean_lines(select_uploads(uploads, lines, delimited=True))
     f = split_fields("value")
     return cl.select(
         "upload_id", "line_no", F.size(f).alias("n_fields"),
@@ -372,7 +372,7 @@ def csv_parsed_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     Columns ``upload_id, line_no, value, is_first, fields`` where ``fields`` is NULL
     for a rejected line.
     """
-    cl = clean_lines(_select_uploads(uploads, lines, delimited=True))
+    cl = clean_lines(select_uploads(uploads, lines, delimited=True))
     return cl.withColumn("fields", parse_csv_line("value"))
 
 

@@ -37,7 +37,7 @@ def upload_side_tables(spark: SparkSession, uploads: DataFrame, lines: DataFrame
     is under the broadcast threshold and otherwise sort-merges, with adaptive
     execution splitting the partitions of very large uploads.
     """
-    from colcensus.sources.uploads import _select_uploads, first_line_numbers, upload_headers
+    from colcensus.sources.uploads import select_uploads, first_line_numbers, upload_headers
 
     result = []
     if firsts:
@@ -45,6 +45,6 @@ def upload_side_tables(spark: SparkSession, uploads: DataFrame, lines: DataFrame
                                        sort_by=("upload_id",)))
     if headers:
         result.append(write_and_reload(
-            spark, upload_headers(_select_uploads(uploads, lines, delimited=True)),
+            spark, upload_headers(select_uploads(uploads, lines, delimited=True)),
             f"{out}/headers", sort_by=("upload_id",)))
     return result[0] if len(result) == 1 else tuple(result)

@@ -64,6 +64,17 @@ class KeyedStore:
         latest = raw.groupBy(*self.key).agg(F.max_by(F.struct(*cols), "gen").alias("_r"))
         return latest.select("_r.*")
 
+    def read_keys(self, keys: DataFrame, on=None) -> DataFrame:
+        """The latest rows whose ``on`` columns (default: the key) appear in ``keys``.
+
+        Rows are filtered before the per-key fold, so only the listed keys are aggregated.
+        """
+        on = list(on or self.key)
+        raw = self.spark.read.option("basePath", self.path).parquet(self.path)
+        hit = raw.join(keys.select(*on).distinct(), on, "left_semi")
+        cols = [c for c in raw.columns if c != "gen"]
+        return hit.groupBy(*self.key).agg(F.max_by(F.struct(*cols), "gen").alias("_r")).select("_r.*")
+
     def read(self, key_value) -> DataFrame:
         """The latest row for one key (single-column keys)."""
         raw = self.spark.read.option("basePath", self.path).parquet(self.path)

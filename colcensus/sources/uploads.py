@@ -56,14 +56,14 @@ def clean_lines(lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     )
 
 
-def _select_uploads(uploads: DataFrame, lines: DataFrame, delimited: bool) -> DataFrame:
+def select_uploads(uploads: DataFrame, lines: DataFrame, delimited: bool) -> DataFrame:
     wanted = upload_kinds(uploads).where(F.col("is_delimited") == F.lit(delimited))
     return lines.join(wanted.select("upload_id"), "upload_id", "left_semi")
 
 
 def text_lines(uploads: DataFrame, lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """Cleaned lines of text (not ``*.csv``) uploads."""
-    return clean_lines(_select_uploads(uploads, lines, delimited=False), firsts)
+    return clean_lines(select_uploads(uploads, lines, delimited=False), firsts)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def delimited_lines(uploads: DataFrame, lines: DataFrame, headers: DataFrame = N
     width``. ``is_data`` marks lines that differ from the header text; the first
     line and repeated header lines are not data.
     """
-    selected = _select_uploads(uploads, lines, delimited=True)
+    selected = select_uploads(uploads, lines, delimited=True)
     if headers is None:
         headers = upload_headers(selected)
     tagged = selected.join(headers, "upload_id")

@@ -74,7 +74,8 @@ def stream_upload_profiles(spark: SparkSession, uploads: DataFrame, lines_source
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, batch_id=batch_id)
         touched = batch.select("upload_id").distinct()
-        current = expand_copies(store.read_all().join(touched, "upload_id", "left_semi"))
+        # Only the touched uploads' state is read back.
+        current = expand_copies(store.read_keys(touched, on=["upload_id"]))
         prof = U._profile_parts(uploads, current, lenient=False)
         short = prof.where(F.col("n_short") > 0).select("upload_id").distinct()
         failed.write(short.withColumn("reason", F.lit("short data line")), batch_id=batch_id)
@@ -106,26 +107,32 @@ def incremental_upload_profiles(spark: SparkSession, uploads_source: str, lines:
     ledger does not yet hold (an upload's lines are complete when it arrives),
     then writes their profile rows and their ledger entries - ``profiled`` or the
     failure reason - under the batch's generation. A batch re-run after a stop
-    rewrites the same generation, so nothing is lost or repeated.
+    rewrites the same generation, so nothing is lost or repeated. The batch's
+    upload ids (as many as one trigger admits) are pushed into the lines scan as
+    a filter, so Parquet statistics skip the row groups of other uploads.
     """
     arrivals = parquet_stream(spark, uploads_source, max_files_per_trigger)
     profiles = KeyedStore(spark, f"{out_dir}/profiles", ["upload_id", "pos"])
     ledger = KeyedStore(spark, f"{out_dir}/ledger", "upload_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(is_delimited_name("object_name"))
+        new = batch.where(is_delimited_name("object_name")).select("upload_id", "object_name")
         if ledger.has_data():
             new = new.join(ledger.read_all().select("upload_id"), "upload_id", "left_anti")
-        new = new.select("upload_id", "object_name").persist()
+        new = new.persist()
+        ids = [r.upload_id for r in new.select("upload_id").distinct().collect()]
+        batch_lines = lines.where(F.col("upload_id").isin(ids))
+        status = U.profile_with_status(new, batch_lines).persist()
         try:
-            batch_lines = lines.join(new.select("upload_id"), "upload_id", "left_semi")
-            prof = U.profile_uploads(new, batch_lines)
+            if not ids:
+                return
+            prof, fails = U.split_profile(status, new)
             profiles.write(prof, batch_id=batch_id)
-            fails = U.profile_failures(new, batch_lines).select("upload_id", "reason")
-            done = new.select("upload_id").join(fails, "upload_id", "left").select(
-                "upload_id", F.coalesce("reason", F.lit("profiled")).alias("status"))
+            done = new.select("upload_id").join(fails.select("upload_id", "reason"), "upload_id", "left") \
+                .select("upload_id", F.coalesce("reason", F.lit("profiled")).alias("status"))
             ledger.write(done, batch_id=batch_id)
         finally:
+            status.unpersist()
             new.unpersist()
 
     run_until_caught_up(arrivals, write, f"{out_dir}/checkpoint")

@@ -187,22 +187,22 @@ def profile_result_json(profile: DataFrame) -> DataFrame:
         .alias("result"))
 
 
-def split_line_fields(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def split_line_fields(uploads: DataFrame, lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """Every cleaned line of delimited uploads split on commas: count, first and last field."""
-    cl = clean_lines(select_uploads(uploads, lines, delimited=True))
+    cl = clean_lines(select_uploads(uploads, lines, delimited=True), firsts)
     f = split_fields("value")
     return cl.select(
         "upload_id", "line_no", F.size(f).alias("n_fields"),
         F.get(f, 0).alias("first_field"), F.element_at(f, -1).alias("last_field"))
 
 
-def delimited_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def delimited_cells(uploads: DataFrame, lines: DataFrame, headers: DataFrame = None) -> DataFrame:
     """The plain delimited reader as cells: one row per (upload, data line, position).
 
     Naive comma split, no quote handling; positions at or past the header width
     are dropped and short lines simply give fewer cells.
     """
-    tagged = delimited_lines(uploads, lines).where("is_data")
+    tagged = delimited_lines(uploads, lines, headers).where("is_data")
     cells = tagged.select(
         "upload_id", "line_no", "header_fields",
         F.posexplode(F.slice(split_fields("value"), 1, F.col("width"))).alias("pos", "value"))
@@ -211,9 +211,9 @@ def delimited_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         F.get("header_fields", F.col("pos")).alias("column_name"), "value")
 
 
-def ragged_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def ragged_lines(uploads: DataFrame, lines: DataFrame, headers: DataFrame = None) -> DataFrame:
     """Data lines whose comma-split field count differs from the header width."""
-    tagged = delimited_lines(uploads, lines).where("is_data")
+    tagged = delimited_lines(uploads, lines, headers).where("is_data")
     n = F.size(split_fields("value"))
     return tagged.where(n != F.col("width")).select(
         "upload_id", "line_no", n.cast("int").alias("n_fields"),
@@ -243,10 +243,15 @@ def upload_header_variants(uploads: DataFrame, headers: DataFrame) -> DataFrame:
         F.min("upload_id").alias("example_upload_id"))
 
 
-def upload_validation(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """One validation row per upload: emptiness, BOM, CRLF, blank, short and long lines."""
+def upload_validation(uploads: DataFrame, lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
+    """One validation row per upload: emptiness, BOM, CRLF, blank, short and long lines.
+
+    ``firsts`` is :func:`colcensus.sources.uploads.first_lines` of ``lines``, if
+    already written.
+    """
     kinds = uploads.select("upload_id", is_delimited_name("object_name").alias("is_delimited"))
-    firsts = first_lines(lines)
+    if firsts is None:
+        firsts = first_lines(lines)
     tagged = lines.join(firsts, "upload_id")
     is_first = F.col("line_no") == F.col("first_line_no")
     value = strip_bom(strip_trailing_cr("value"), is_first)
@@ -293,9 +298,9 @@ def upload_validation(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_lines(lines: DataFrame) -> DataFrame:
+def duplicate_lines(lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """Lines repeated within an upload, with how often and where they first and last occur."""
-    cl = clean_lines(lines)
+    cl = clean_lines(lines, firsts)
     return (
         cl.groupBy("upload_id", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"),
@@ -366,13 +371,13 @@ def upload_versions(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def csv_parsed_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def csv_parsed_lines(uploads: DataFrame, lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """Cleaned lines of delimited uploads parsed as quote-aware CSV.
 
     Columns ``upload_id, line_no, value, is_first, fields`` where ``fields`` is NULL
     for a rejected line.
     """
-    cl = clean_lines(select_uploads(uploads, lines, delimited=True))
+    cl = clean_lines(select_uploads(uploads, lines, delimited=True), firsts)
     return cl.withColumn("fields", parse_csv_line("value"))
 
 
@@ -402,9 +407,9 @@ def csv_rejected_lines(parsed: DataFrame) -> DataFrame:
         "upload_id", "line_no", "value")
 
 
-def quote_split_mismatch(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def quote_split_mismatch(uploads: DataFrame, lines: DataFrame, headers: DataFrame = None) -> DataFrame:
     """Data lines where naive comma splitting and CSV parsing disagree, or CSV rejects."""
-    tagged = delimited_lines(uploads, lines).where("is_data").where(F.col("value") != "")
+    tagged = delimited_lines(uploads, lines, headers).where("is_data").where(F.col("value") != "")
     naive = split_fields("value")
     parsed = parse_csv_line("value")
     t = tagged.select("upload_id", "line_no", "value", naive.alias("naive"), parsed.alias("parsed"))

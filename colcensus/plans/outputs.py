@@ -27,17 +27,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def upload_side_tables(spark: SparkSession, uploads: DataFrame, lines: DataFrame, out: str,
-                       firsts: bool = False, headers: bool = False):
+                       firsts: bool = False, headers: bool = False, first_lines: bool = False):
     """Write the one-row-per-upload tables a job joins to the lines, and read them back.
 
     ``firsts`` (least line number per upload) comes from two narrow columns;
-    ``headers`` (cleaned first line of each delimited upload) from one pass that
-    picks the first lines. Written once, each is scanned once however often the
+    ``headers`` (cleaned first line of each delimited upload) and ``first_lines``
+    (raw first line of every upload) from one pass that picks the first lines. Written once, each is scanned once however often the
     job uses it, and Spark knows its real size: it broadcasts the table when it
     is under the broadcast threshold and otherwise sort-merges, with adaptive
     execution splitting the partitions of very large uploads.
     """
-    from colcensus.sources.uploads import select_uploads, first_line_numbers, upload_headers
+    from colcensus.sources.uploads import first_line_numbers, select_uploads, upload_headers
+    from colcensus.sources.uploads import first_lines as pick_first_lines
 
     result = []
     if firsts:
@@ -47,4 +48,7 @@ def upload_side_tables(spark: SparkSession, uploads: DataFrame, lines: DataFrame
         result.append(write_and_reload(
             spark, upload_headers(select_uploads(uploads, lines, delimited=True)),
             f"{out}/headers", sort_by=("upload_id",)))
+    if first_lines:
+        result.append(write_and_reload(spark, pick_first_lines(lines), f"{out}/first_lines",
+                                       sort_by=("upload_id",)))
     return result[0] if len(result) == 1 else tuple(result)

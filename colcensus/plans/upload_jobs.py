@@ -39,12 +39,14 @@ def upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, lines = _tables(spark, data_dir)
-    return U.split_line_fields(uploads, lines)
+    firsts = upload_side_tables(spark, uploads, lines, run_folder(spark, "split_line_fields"), firsts=True)
+    return U.split_line_fields(uploads, lines, firsts)
 
 
 def delimited_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, lines = _tables(spark, data_dir)
-    return U.delimited_cells(uploads, lines)
+    headers = materialised_headers(spark, uploads, lines, run_folder(spark, "delimited_cells"))
+    return U.delimited_cells(uploads, lines, headers)
 
 
 def profile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,9 @@ def profile_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def ragged_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines whose field count differs from the header; written as a table."""
     uploads, lines = _tables(spark, data_dir)
-    return write_and_reload(spark, U.ragged_lines(uploads, lines),
-                            f"{run_folder(spark, 'ragged_line_quarantine')}/quarantine",
+    out = run_folder(spark, "ragged_line_quarantine")
+    headers = materialised_headers(spark, uploads, lines, out)
+    return write_and_reload(spark, U.ragged_lines(uploads, lines, headers), f"{out}/quarantine",
                             sort_by=("upload_id", "line_no"))
 
 
@@ -107,14 +110,16 @@ def upload_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validation row per upload; written as a table."""
     uploads, lines = _tables(spark, data_dir)
-    return write_and_reload(spark, U.upload_validation(uploads, lines),
-                            f"{run_folder(spark, 'upload_validation')}/report",
+    out = run_folder(spark, "upload_validation")
+    firsts = upload_side_tables(spark, uploads, lines, out, first_lines=True)
+    return write_and_reload(spark, U.upload_validation(uploads, lines, firsts), f"{out}/report",
                             sort_by=("upload_id",))
 
 
 def quote_split_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, lines = _tables(spark, data_dir)
-    return U.quote_split_mismatch(uploads, lines)
+    headers = materialised_headers(spark, uploads, lines, run_folder(spark, "quote_split_mismatch"))
+    return U.quote_split_mismatch(uploads, lines, headers)
 
 
 def extract_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +130,17 @@ def extract_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uploads, lines = _tables(spark, data_dir)
     out = run_folder(spark, "extract_csv_uploads")
-    parsed = write_and_reload(spark, U.csv_parsed_lines(uploads, lines), f"{out}/parsed")
+    firsts = upload_side_tables(spark, uploads, lines, out, firsts=True)
+    parsed = write_and_reload(spark, U.csv_parsed_lines(uploads, lines, firsts), f"{out}/parsed")
     write_table(U.csv_rejected_lines(parsed), f"{out}/rejected", sort_by=("upload_id", "line_no"))
     return write_and_reload(spark, U.extract_csv_cells(parsed), f"{out}/cells",
                             sort_by=("upload_id", "line_no", "pos"))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.duplicate_lines(read_table(spark, data_dir, "upload_lines"))
+    lines = read_table(spark, data_dir, "upload_lines")
+    firsts = upload_side_tables(spark, None, lines, run_folder(spark, "duplicate_lines"), firsts=True)
+    return U.duplicate_lines(lines, firsts)
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -417,3 +417,25 @@ def quote_split_mismatch(uploads: DataFrame, lines: DataFrame, headers: DataFram
     return t.where(differ).select(
         "upload_id", "line_no", F.size("naive").cast("int").alias("n_naive"),
         F.when(F.col("parsed").isNotNull(), F.size("parsed")).cast("int").alias("n_parsed"), "value")
+
+
+def upload_profile_drift(versions: DataFrame, profile: DataFrame) -> DataFrame:
+    """How each column's profile changed from one version of a re-uploaded file to the next.
+
+    ``versions`` is :func:`upload_versions`, ``profile`` is :func:`profile_uploads`.
+    One row per (upload, header position) of every version that has a previous
+    version and profiles: its counts beside those at the same position of the
+    previous version (NULL when that version failed or is narrower).
+    """
+    cur = versions.where(F.col("prev_upload_id").isNotNull()).select(
+        "object_name", "upload_id", "version", "prev_upload_id").join(profile, "upload_id")
+    prev = profile.select(
+        F.col("upload_id").alias("prev_upload_id"), "pos",
+        F.col("column_name").alias("prev_column_name"),
+        F.col("n_distinct").alias("prev_n_distinct"),
+        F.col("total_records").alias("prev_total_records"))
+    j = cur.join(prev, ["prev_upload_id", "pos"], "left")
+    return j.select(
+        "object_name", "upload_id", "version", "pos", "column_name", "n_distinct", "total_records",
+        "prev_upload_id", "prev_column_name", "prev_n_distinct", "prev_total_records",
+        (F.col("n_distinct") - F.col("prev_n_distinct")).alias("distinct_delta"))

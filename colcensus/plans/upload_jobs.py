@@ -152,6 +152,16 @@ def upload_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upload_versions(uploads, lines)
 
 
+def upload_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-uploaded file, each column's distinct and row counts beside the previous version's."""
+    uploads, lines = _tables(spark, data_dir)
+    out = run_folder(spark, "upload_profile_drift")
+    headers = materialised_headers(spark, uploads, lines, out)
+    profile = write_and_reload(spark, U.profile_uploads(uploads, lines, headers), f"{out}/profile",
+                               sort_by=("upload_id", "pos"))
+    return U.upload_profile_drift(U.upload_versions(uploads, lines), profile)
+
+
 def normalize_upload_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalize_urls(read_table(spark, data_dir, "uploads"))
 
@@ -256,6 +266,21 @@ SELECT object_name, upload_id,
        lag(upload_id) OVER w AS prev_upload_id, n_lines - lag(n_lines) OVER w AS line_delta
 FROM u WHERE n_versions >= 2 WINDOW w AS (PARTITION BY object_name ORDER BY uploaded_at, upload_id)"""
 
+UPLOAD_PROFILE_DRIFT_SQL = f"""WITH {DELIMITED}{_PROFILE_CTES},
+prof AS (SELECT hp.upload_id, CAST(hp.pos AS INTEGER) AS pos, hp.hf[hp.pos + 1] AS column_name,
+       coalesce(cnt.nd, 0) AS n_distinct, coalesce(tot.n, 0) AS total_records
+       FROM hpos hp LEFT JOIN cnt USING (upload_id, pos) LEFT JOIN tot USING (upload_id)
+       WHERE hp.upload_id NOT IN (SELECT upload_id FROM bad)),
+v AS (SELECT object_name, upload_id, CAST(row_number() OVER w AS INTEGER) AS version,
+             lag(upload_id) OVER w AS prev_upload_id
+      FROM uploads WINDOW w AS (PARTITION BY object_name ORDER BY uploaded_at, upload_id))
+SELECT v.object_name, v.upload_id, v.version, p.pos, p.column_name, p.n_distinct, p.total_records,
+       v.prev_upload_id, q.column_name AS prev_column_name, q.n_distinct AS prev_n_distinct,
+       q.total_records AS prev_total_records, p.n_distinct - q.n_distinct AS distinct_delta
+FROM v JOIN prof p USING (upload_id)
+LEFT JOIN prof q ON q.upload_id = v.prev_upload_id AND q.pos = p.pos
+WHERE v.prev_upload_id IS NOT NULL"""
+
 NORMALIZE_UPLOAD_URLS_SQL = """WITH p AS (
   SELECT upload_id, lower(regexp_extract(url, '^([^:/]+)://([^/]*)/(.*)$', 1)) AS scheme,
          regexp_extract(url, '^([^:/]+)://([^/]*)/(.*)$', 2) AS host,

@@ -112,3 +112,16 @@ def test_validation_reports_each_upload(spark):
             r1.status) == (4, True, 2, 1, 2, 2, 1, "ragged")
     assert rep[2].status == "empty" and rep[2].n_lines == 0 and rep[2].max_line_chars is None
     assert rep[3].header_width is None and rep[3].status == "ok"
+
+
+def test_profile_drift_between_versions(spark):
+    u, l = make_tables(spark, [(1, "same.csv"), (2, "same.csv"), (3, "same.csv"), (4, "other.csv")],
+                       _lines(1, ["a,b", "1,x", "2,x"]) + _lines(2, ["a,b,c", "1,x,p", "1,y,q", "3,z,r"])
+                       + _lines(3, ["a", "1", ""]) + _lines(4, ["a", "1"]))
+    prof = U.profile_uploads(u, l)
+    drift = {(r.upload_id, r.pos): r for r in U.upload_profile_drift(U.upload_versions(u, l), prof).collect()}
+    assert set(drift) == {(2, 0), (2, 1), (2, 2), (3, 0)}
+    r = drift[(2, 0)]
+    assert (r.version, r.n_distinct, r.prev_n_distinct, r.distinct_delta, r.prev_total_records) == (2, 2, 2, 0, 2)
+    assert drift[(2, 1)].distinct_delta == 2 and drift[(2, 2)].prev_n_distinct is None
+    assert (drift[(3, 0)].version, drift[(3, 0)].n_distinct, drift[(3, 0)].prev_upload_id) == (3, 2, 2)

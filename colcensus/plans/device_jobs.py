@@ -32,6 +32,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per devices upload, the six-number report over its data lines."""
     return D.device_report(_device_lines(spark, data_dir))
 
 
@@ -41,11 +42,13 @@ def device_report_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each devices upload's report as the JSON object the device job stores."""
     return report_json(D.device_report(_device_lines(spark, data_dir)), D.REPORT_COLUMNS,
                        keep=("upload_id",))
 
 
 def device_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per devices upload: lines missing a handle, exact markers and the floored percentage."""
     return D.device_missing_report(_device_lines(spark, data_dir))
 
 
@@ -58,78 +61,97 @@ def device_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_rows_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and exact distinct values of every column of the typed device table."""
     return column_profile(_rows(spark, data_dir))
 
 
 def approx_device_rows_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct non-NULL values of every device-table column in one pass."""
     return approx_column_profile(_rows(spark, data_dir))
 
 
 def device_rows_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, empty strings and NaNs per column of the device table."""
     return null_profile(_rows(spark, data_dir))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent values of each device string column."""
     return top_values(_rows(spark, data_dir), DEVICE_COLUMNS, k=10)
 
 
 def device_os_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct operating-system values, NULL and empty string included."""
     return distinct_values(_rows(spark, data_dir), "device_os")
 
 
 def device_id_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of distinct device ids, NULL counted as a value."""
     return distinct_count(_rows(spark, data_dir), "device_id")
 
 
 def device_rows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated device rows collapsed, with their number of copies."""
     return dedup_rows(_rows(spark, data_dir))
 
 
 def missing_handle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device rows whose handle is NULL or holds the ``-1`` marker."""
     return D.missing_handle_rows(_rows(spark, data_dir))
 
 
 def present_handle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device rows that carry a handle; with the missing rows a partition of the table."""
     return D.present_handle_rows(_rows(spark, data_dir))
 
 
 def handle_missing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with and without a handle and the floored percentage missing."""
     return D.handle_missing_stats(_rows(spark, data_dir))
 
 
 def device_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-number device report over the typed device table."""
     return D.device_rows_report(_rows(spark, data_dir))
 
 
 def distinct_handle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct real handles - the number of users - and the rows carrying one."""
     return D.distinct_handle_count(_rows(spark, data_dir))
 
 
 def devices_per_handle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per real handle: distinct devices, types and countries, first and last seen."""
     return D.devices_per_handle(_rows(spark, data_dir))
 
 
 def country_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct devices and missing handles per country and device type."""
     return D.country_device_mix(_rows(spark, data_dir))
 
 
 def shared_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device ids seen under two or more real handles, with those handles."""
     return D.shared_device_ids(_rows(spark, data_dir))
 
 
 def device_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real handles grouped into clusters linked through shared device ids."""
     return D.device_identity_clusters(_rows(spark, data_dir))
 
 
 def handle_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle values by class - NULL, empty, marker, containing the marker, present."""
     return D.handle_marker_audit(_rows(spark, data_dir))
 
 
 def missing_rate_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source upload, rows missing a handle and the floored percentage."""
     return D.missing_rate_by_upload(_rows(spark, data_dir))
 
 
 def approx_devices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, exact rows and approximate distinct devices and real handles."""
     return D.approx_devices_by_country(_rows(spark, data_dir))
 
 

@@ -22,63 +22,77 @@ def _events(spark, data_dir):
 
 
 def job_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's current document folded from its record writes by version."""
     return J.job_documents(_writes(spark, data_dir))
 
 
 def task_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's current queue state, with its error or return text."""
     return J.task_run_state(_events(spark, data_dir))
 
 
 def job_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status answer for every job: document merged with queue state."""
     return J.status_report(J.job_documents(_writes(spark, data_dir)),
                            J.task_run_state(_events(spark, data_dir)))
 
 
 def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task: sent, started and finished times, outcome, queue wait and run time."""
     return J.job_durations(_events(spark, data_dir))
 
 
 def job_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily task outcomes per task name, with the failure rate."""
     ev = _events(spark, data_dir)
     return J.job_failure_rates(ev, J.task_run_state(ev))
 
 
 def stuck_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open jobs without a final record, idle for over an hour at the end of the log."""
     ev = _events(spark, data_dir)
     return J.stuck_jobs(J.job_documents(_writes(spark, data_dir)), J.task_run_state(ev), ev)
 
 
 def worker_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly started, succeeded and failed events and run seconds per worker host."""
     return J.worker_load(_events(spark, data_dir))
 
 
 def task_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retried tasks: retries, highest retry count, errors and final state."""
     ev = _events(spark, data_dir)
     return J.task_retry_counts(ev, J.task_run_state(ev))
 
 
 def task_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queue event once, with its earliest arrival and number of copies."""
     return J.task_event_dedup(_events(spark, data_dir))
 
 
 def queue_wait_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily nearest-rank queue-wait percentiles per task name."""
     return J.queue_wait_stats(J.job_durations(_events(spark, data_dir)))
 
 
 def orphan_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids seen only among job records or only among queue events."""
     return J.orphan_jobs(_writes(spark, data_dir), _events(spark, data_dir))
 
 
 def false_success_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks the queue reports as succeeded while the job record says ``Failed``."""
     return J.false_success_jobs(J.job_documents(_writes(spark, data_dir)),
                                 J.task_run_state(_events(spark, data_dir)))
 
 
 def job_phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs per record collection and life-cycle phase, statuses mapped to one scale."""
     return J.job_phase_summary(J.job_documents(_writes(spark, data_dir)))
 
 
 def result_json_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job's published result JSON as key and integer value rows."""
     return _result_entries(J.job_documents(_writes(spark, data_dir)))
 
 

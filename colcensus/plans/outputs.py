@@ -8,6 +8,7 @@ from colcensus.session import work_dir
 
 
 def write_table(df: DataFrame, path: str, sort_by=(), partition_by=()) -> None:
+    """Write ``df`` as Parquet, rows sorted within each file by ``sort_by`` for pruning on read."""
     w = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = w.write.mode("overwrite")
     if partition_by:
@@ -23,6 +24,7 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, sort_by=(),
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return work_dir(spark, job)
 
 

@@ -29,6 +29,7 @@ WORDCOUNT_INDEX = ("spark-wordcount-task", "wordcount-job")
 
 
 def default_job_id(kind: str, url: str) -> str:
+    """A stable job id for a job kind and URL, used when the caller gives none."""
     return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{kind}:{url}"))
 
 
@@ -103,12 +104,15 @@ def run_device_statistics_job(spark: SparkSession, data_dir: str, url: str = DEF
 
 
 def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics job for the default devices file, returning its job document."""
     return run_statistics_job(spark, data_dir)
 
 
 def wordcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count job for the default file, returning its job document."""
     return run_wordcount_job(spark, data_dir)
 
 
 def device_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device-report job for the default devices file, returning its job document."""
     return run_device_statistics_job(spark, data_dir)

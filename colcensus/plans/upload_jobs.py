@@ -38,12 +38,14 @@ def upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned line of delimited uploads split on commas: field count, first and last field."""
     uploads, lines = _tables(spark, data_dir)
     firsts = upload_side_tables(spark, uploads, lines, run_folder(spark, "split_line_fields"), firsts=True)
     return U.split_line_fields(uploads, lines, firsts)
 
 
 def delimited_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited uploads as naive comma-split cells named by their header, one row per cell."""
     uploads, lines = _tables(spark, data_dir)
     headers = materialised_headers(spark, uploads, lines, run_folder(spark, "delimited_cells"))
     return U.delimited_cells(uploads, lines, headers)
@@ -66,12 +68,14 @@ def profile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_uploads_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles where short lines are padded with NULL instead of failing the upload."""
     uploads, lines = _tables(spark, data_dir)
     headers = materialised_headers(spark, uploads, lines, run_folder(spark, "profile_uploads_lenient"))
     return U.profile_uploads_lenient(uploads, lines, headers)
 
 
 def approx_upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column distinct counts of every delimited upload from HyperLogLog++ sketches."""
     uploads, lines = _tables(spark, data_dir)
     headers = materialised_headers(spark, uploads, lines, run_folder(spark, "approx_upload_profile"))
     return U.approx_upload_profile(uploads, lines, headers=headers)
@@ -98,11 +102,13 @@ def ragged_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header names used twice or named ``total_records``: the columns a published profile loses."""
     uploads, lines = _tables(spark, data_dir)
     return U.header_name_clashes(U.delimited_headers(uploads, lines))
 
 
 def upload_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct header lines across delimited uploads and how many uploads use each."""
     uploads, lines = _tables(spark, data_dir)
     return U.upload_header_variants(uploads, U.delimited_headers(uploads, lines))
 
@@ -117,6 +123,7 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_split_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines where naive comma splitting and quote-aware CSV parsing disagree."""
     uploads, lines = _tables(spark, data_dir)
     headers = materialised_headers(spark, uploads, lines, run_folder(spark, "quote_split_mismatch"))
     return U.quote_split_mismatch(uploads, lines, headers)
@@ -138,16 +145,19 @@ def extract_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeated within an upload, with their count and first and last line numbers."""
     lines = read_table(spark, data_dir, "upload_lines")
     firsts = upload_side_tables(spark, None, lines, run_folder(spark, "duplicate_lines"), firsts=True)
     return U.duplicate_lines(lines, firsts)
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads with identical content grouped under their least id, so each is profiled once."""
     return U.duplicate_uploads(read_table(spark, data_dir, "upload_lines"))
 
 
 def upload_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-uploads under one object name: version number, line count and change from the last version."""
     uploads, lines = _tables(spark, data_dir)
     return U.upload_versions(uploads, lines)
 
@@ -163,6 +173,7 @@ def upload_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_upload_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload location as scheme, bucket, decoded key and a readable ``s3a://`` path."""
     return _normalize_urls(read_table(spark, data_dir, "uploads"))
 
 

@@ -15,34 +15,42 @@ def _requests(spark, data_dir):
 
 
 def route_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly requests, errors and mean latency per method and route."""
     return R.route_request_counts(_requests(spark, data_dir))
 
 
 def status_poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: status polls, failed polls, first and last poll."""
     return R.status_poll_summary(_requests(spark, data_dir))
 
 
 def upload_sign_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload-signing requests decoded into file name, type and extension."""
     return R.sign_requests(_requests(spark, data_dir))
 
 
 def client_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests, submissions, polls, signing requests and errors per client address."""
     return R.client_activity(_requests(spark, data_dir))
 
 
 def late_status_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status polls made after the job's first final queue event, per job."""
     return R.late_status_polls(_requests(spark, data_dir), read_table(spark, data_dir, "task_events"))
 
 
 def submission_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from each accepted submission to its job's first final queue event."""
     return R.submission_latency(_requests(spark, data_dir), read_table(spark, data_dir, "task_events"))
 
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 response times per method and route."""
     return R.approx_response_quantiles(_requests(spark, data_dir))
 
 
 def web_requests_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and exact distinct values of every access-log column."""
     return column_profile(_requests(spark, data_dir))
 
 

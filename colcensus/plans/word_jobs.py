@@ -28,32 +28,39 @@ def count_upload_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per space-separated token of every text-upload line, with its position."""
     return W.tokenize(_text_lines(spark, data_dir)).select("upload_id", "line_no", "token_pos", "word")
 
 
 def global_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts over all text uploads, with the number of uploads using each token."""
     return W.global_word_count(W.word_count(_text_lines(spark, data_dir)))
 
 
 def top_words_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent non-empty tokens of each text upload."""
     return W.top_words(W.word_count(_text_lines(spark, data_dir)), k=10)
 
 
 def upload_vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text upload: lines, blank lines, tokens, empty tokens, vocabulary and longest line."""
     return W.vocabulary_stats(_text_lines(spark, data_dir))
 
 
 def non_ascii_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens with non-ASCII characters, their counts and whether they are in NFC form."""
     counts = W.word_count(_text_lines(spark, data_dir), by=())
     return W.non_ascii_words(counts)
 
 
 def word_count_casefold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts keyed by case-folded NFC form; punctuation stays part of the token."""
     counts = W.word_count(_text_lines(spark, data_dir), by=())
     return W.word_count_casefold(counts)
 
 
 def word_count_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text upload's word counts as one JSON object with sorted keys, as the job stores it."""
     lines = _text_lines(spark, data_dir)
     with_lines = lines.select("upload_id").distinct()
     return W.word_count_json(W.word_count(lines), with_lines)

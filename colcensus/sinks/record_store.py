@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,18 @@ class JobRecordStore:
         self.doc_type = doc_type
         self._versions: dict = {}
 
+    def _stored_version(self, job_id: str) -> int:
+        """Highest version already stored for ``job_id`` (0 if none), so a re-run continues it."""
+        try:
+            top = self.writes().where(F.col("job_id") == job_id).agg(F.max("version")).scalar()
+        except AnalysisException:
+            return 0
+        return int(top or 0)
+
     def _next_version(self, job_id: str) -> int:
-        v = self._versions.get(job_id, 0) + 1
+        if job_id not in self._versions:
+            self._versions[job_id] = self._stored_version(job_id)
+        v = self._versions[job_id] + 1
         self._versions[job_id] = v
         return v
 

@@ -71,3 +71,12 @@ def test_device_job_publishes_report(spark, sf0001, tmp_path):
     assert set(json.loads(doc.result)) == {"total_records", "num_uniq_handles", "num_unique_deviceid",
                                           "num_unique_devicetypes", "num_unique_deviceos",
                                           "num_unique_dev_country"}
+
+
+def test_rerun_with_same_job_id_supersedes(spark, sf0001, tmp_path):
+    path = str(tmp_path / "records")
+    service_jobs.run_statistics_job(spark, sf0001, job_id="again", records_path=path)
+    doc = service_jobs.run_statistics_job(spark, sf0001, url="s3n://nowhere/x.csv", job_id="again",
+                                          records_path=path).collect()[0]
+    assert (doc.status, doc.current) == ("Failed", 0)
+    assert [w.version for w in spark.read.parquet(path).orderBy("version").collect()] == [1, 2, 3, 4, 5, 6]

@@ -38,7 +38,7 @@ class JobRecordStore:
     def _stored_version(self, job_id: str) -> int:
         """Highest version already stored for ``job_id`` (0 if none), so a re-run continues it."""
         try:
-            top = self.writes().where(F.col("job_id") == job_id).agg(F.max("version")).scalar()
+            top = self.writes().where(F.col("job_id") == job_id).agg(F.max("version")).first()[0]
         except AnalysisException:
             return 0
         return int(top or 0)

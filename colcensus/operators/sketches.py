@@ -17,6 +17,8 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+from colcensus.session import materialise
 from colcensus.functions.udf_support import ship_by_value
 
 ship_by_value(__name__)
@@ -51,7 +53,9 @@ def heavy_hitters(words: DataFrame, k: int = 100, epsilon: float = 0.0001) -> Da
     Returns ``rank, word, cnt_estimate``.
     """
     capacity = int(1.0 / epsilon)
-    summaries = words.select("word").mapInPandas(_local_summary(capacity), SUMMARY_SCHEMA)
+    # The summaries are small (at most ``capacity`` rows per task) and used twice.
+    summaries = materialise(
+        words.select("word").mapInPandas(_local_summary(capacity), SUMMARY_SCHEMA), "heavy_hitters")
     total_threshold = summaries.where("is_threshold").agg(
         F.coalesce(F.sum("threshold"), F.lit(0))).scalar()
     merged = summaries.where(~F.col("is_threshold")).groupBy("word").agg(

@@ -69,3 +69,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialise(df, name: str):
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, computes ``df`` a single time, and
+    gives Spark the real size of the result for later join planning.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -137,13 +137,12 @@ def line_ranks(lines: DataFrame) -> DataFrame:
     A window per upload would sort a whole upload in one task. Instead the lines
     are range-partitioned and sorted on ``(upload_id, line_no)``, each row takes
     its index inside its partition, and a small table of per-(upload, partition)
-    counts gives every partition's offset. The sorted rows are checkpointed to the
-    shared checkpoint folder so the indices stay fixed if a task is re-run.
+    counts gives every partition's offset. The numbered rows are written once to
+    the shared checkpoint folder, so the indices stay fixed if a task is re-run.
     Columns: ``upload_id, line_no, value, rank``.
     """
-    from colcensus.session import checkpoint_root
+    from colcensus.session import materialise
 
-    checkpoint_root(lines.sparkSession)
     local_bits = 33  # monotonically_increasing_id puts the partition above bit 33
     ordered = (
         lines.select("upload_id", "line_no", "value")
@@ -153,8 +152,8 @@ def line_ranks(lines: DataFrame) -> DataFrame:
         .select("upload_id", "line_no", "value",
                 F.shiftright("_mid", local_bits).alias("_part"),
                 F.col("_mid").bitwiseAND((1 << local_bits) - 1).alias("_idx"))
-        .checkpoint()
     )
+    ordered = materialise(ordered, "line_ranks")
     from pyspark.sql import Window
 
     counts = ordered.groupBy("upload_id", "_part").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colcensus.operators import content_model as CM
 from colcensus.operators import uploads as U
 from colcensus.operators.web import normalize_upload_urls as _normalize_urls
 from colcensus.plans.outputs import run_folder, upload_side_tables, write_and_reload, write_table
@@ -172,6 +173,21 @@ def upload_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upload_profile_drift(U.upload_versions(uploads, lines), profile)
 
 
+def upload_content_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from content whether an upload is delimited and flag names that disagree.
+
+    Per-upload content features are written once (training reads them on every
+    optimiser iteration), a logistic regression is fitted on the training
+    uploads and every upload is scored; held-out uploads measure the accuracy.
+    """
+    uploads, lines = _tables(spark, data_dir)
+    out = run_folder(spark, "upload_content_kinds")
+    features = write_and_reload(spark, CM.content_features(lines), f"{out}/features",
+                                sort_by=("upload_id",))
+    scores, _ = CM.content_kind_model(uploads, lines, features)
+    return scores
+
+
 def normalize_upload_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload location as scheme, bucket, decoded key and a readable ``s3a://`` path."""
     return _normalize_urls(read_table(spark, data_dir, "uploads"))

@@ -195,3 +195,32 @@ def device_identity_clusters(rows: DataFrame) -> DataFrame:
         F.expr("substring(node, 2)").alias("handle"),
         F.expr("substring(label, 2)").alias("cluster_id"),
         "n_handles", "n_devices")
+
+
+def normalized_value_report(rows: DataFrame,
+                            cols=("device_type", "device_os", "country")) -> DataFrame:
+    """How much trimming and lower-casing would merge the values of each column.
+
+    The report's distinct counts compare raw strings, so ``iOS``, ``ios`` and
+    ``ios `` are three operating systems. Per column this gives the raw and the
+    normalised distinct counts (NULL counted as one value, as in the report),
+    how many raw values merge away, and how many rows normalisation changes.
+    Cells are first reduced to ``(column, raw value)`` groups, which Spark
+    pre-aggregates inside each map task; the per-column counts then run over
+    one row per distinct value.
+    """
+    cells = rows.select(*cols).unpivot([], list(cols), "column_name", "raw")
+    norm = F.lower(F.trim("raw"))
+    values = cells.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("n_rows")) \
+        .withColumn("normalized", norm)
+    changed = F.col("raw").isNotNull() & (F.col("raw") != F.col("normalized"))
+    out = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_distinct_raw"),
+        (F.count_distinct("normalized")
+         + F.max(F.col("normalized").isNull().cast("long"))).alias("n_distinct_normalized"),
+        F.coalesce(F.sum(F.when(changed, F.col("n_rows"))), F.lit(0)).alias("n_rows_changed"),
+    )
+    return out.select(
+        "column_name", "n_distinct_raw", "n_distinct_normalized",
+        (F.col("n_distinct_raw") - F.col("n_distinct_normalized")).alias("n_values_merged"),
+        "n_rows_changed")

@@ -115,6 +115,11 @@ def device_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.device_rows_report(_rows(spark, data_dir))
 
 
+def device_value_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device type, OS and country column: raw against trimmed, lower-cased distinct counts."""
+    return D.normalized_value_report(_rows(spark, data_dir))
+
+
 def distinct_handle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct real handles - the number of users - and the rows carrying one."""
     return D.distinct_handle_count(_rows(spark, data_dir))
@@ -232,6 +237,18 @@ DEVICE_ROWS_REPORT_SQL = f"""SELECT count(*) AS total_records, count(*) FILTER (
   count(DISTINCT country) + coalesce(max(CAST(country IS NULL AS BIGINT)), 0) AS num_unique_dev_country
 FROM device_rows"""
 
+DEVICE_VALUE_NORMALIZATION_SQL = """WITH cells AS (
+  SELECT 'device_type' AS column_name, device_type AS raw FROM device_rows
+  UNION ALL SELECT 'device_os', device_os FROM device_rows
+  UNION ALL SELECT 'country', country FROM device_rows),
+vals AS (SELECT column_name, raw, lower(trim(raw)) AS normalized, count(*) AS n_rows
+  FROM cells GROUP BY column_name, raw)
+SELECT column_name, count(*) AS n_distinct_raw,
+  count(DISTINCT normalized) + max(CAST(normalized IS NULL AS BIGINT)) AS n_distinct_normalized,
+  count(*) - count(DISTINCT normalized) - max(CAST(normalized IS NULL AS BIGINT)) AS n_values_merged,
+  coalesce(sum(n_rows) FILTER (WHERE raw IS NOT NULL AND raw <> normalized), 0) AS n_rows_changed
+FROM vals GROUP BY column_name"""
+
 DISTINCT_HANDLE_COUNT_SQL = f"""SELECT count(DISTINCT handle) AS n_handles, count(*) AS n_rows
 FROM device_rows WHERE NOT {_MISSING}"""
 

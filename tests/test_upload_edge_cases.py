@@ -125,3 +125,15 @@ def test_profile_drift_between_versions(spark):
     assert (r.version, r.n_distinct, r.prev_n_distinct, r.distinct_delta, r.prev_total_records) == (2, 2, 2, 0, 2)
     assert drift[(2, 1)].distinct_delta == 2 and drift[(2, 2)].prev_n_distinct is None
     assert (drift[(3, 0)].version, drift[(3, 0)].n_distinct, drift[(3, 0)].prev_upload_id) == (3, 2, 2)
+
+
+def test_normalized_value_report_counts_merges_and_null(spark):
+    rows = spark.createDataFrame(
+        [("iOS", "US"), ("ios ", "us"), (" IOS", None), (None, "US"), ("android", ""), ("", "Ü")],
+        "device_os string, country string")
+    got = {r.column_name: (r.n_distinct_raw, r.n_distinct_normalized, r.n_values_merged, r.n_rows_changed)
+           for r in D.normalized_value_report(rows, cols=("device_os", "country")).collect()}
+    # device_os: iOS, ios , IOS, NULL, android, '' -> ios, NULL, android, ''
+    assert got["device_os"] == (6, 4, 2, 3)
+    # country: US, us, NULL, '', Ü -> us, NULL, '', ü
+    assert got["country"] == (5, 4, 1, 3)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions.fields import strip_trailing_cr
+from colcensus.sources.tables import spread
 from colcensus.sources.uploads import is_delimited_name
 
 FEATURES = (
@@ -49,14 +50,19 @@ def _count_of(value, pattern: str):
     return F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
 
 
+def _count_char(value, char: str):
+    """Number of occurrences of the single character ``char`` in ``value``."""
+    return F.length(value) - F.length(F.replace(value, F.lit(char), F.lit("")))
+
+
 def content_features(lines: DataFrame) -> DataFrame:
     """One row per upload with lines: ``upload_id, n_lines`` and the model's features."""
     value = strip_trailing_cr("value")
-    per_line = lines.select(
+    per_line = spread(lines.select("upload_id", "value")).select(
         "upload_id",
         F.length(value).alias("n_chars"),
-        _count_of(value, ",").alias("n_commas"),
-        _count_of(value, " ").alias("n_spaces"),
+        _count_char(value, ",").alias("n_commas"),
+        _count_char(value, " ").alias("n_spaces"),
         _count_of(value, "[0-9]").alias("n_digits"),
         _count_of(value, r"\p{L}").alias("n_letters"),
     )
@@ -97,7 +103,7 @@ def labelled_uploads(uploads: DataFrame, features: DataFrame) -> DataFrame:
     ).join(features, "upload_id", "left")
 
 
-def fit_content_model(training: DataFrame, reg_param: float = 0.01) -> PipelineModel:
+def fit_content_model(training: DataFrame, reg_param: float = 0.1) -> PipelineModel:
     """Fit scaler and logistic regression on rows with features and ``declared_delimited``."""
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),

@@ -174,27 +174,33 @@ def present_handle_rows(rows: DataFrame) -> DataFrame:
 def device_identity_clusters(rows: DataFrame) -> DataFrame:
     """Real handles grouped into clusters linked directly or via shared device ids.
 
-    Handles and device ids form a bipartite graph; clusters are its connected
-    components. Handle nodes are prefixed ``0`` and device nodes ``1`` so a
-    component's least node is always its least handle (every component holds a
-    handle), which becomes the ``cluster_id``.
+    Handles and device ids form a bipartite graph whose connected components are
+    the clusters. Each device is first contracted into a star on its least
+    handle (a grouped ``min``, pre-aggregated per task): every handle of the
+    device links to that anchor handle. This keeps the components, drops the
+    device nodes and halves path lengths, so label propagation needs fewer
+    rounds. A component's least handle is its ``cluster_id``; a device belongs
+    to the component of its anchor.
     """
     from colcensus.operators.graph import connected_components
 
     real = rows.where(is_real_handle("handle")).select("handle", "device_id")
-    edges = real.where(F.col("device_id").isNotNull()).select(
-        F.concat(F.lit("0"), "handle").alias("src"),
-        F.concat(F.lit("1"), "device_id").alias("dst")).distinct()
-    nodes = real.select(F.concat(F.lit("0"), "handle").alias("node")).distinct()
+    linked = real.where(F.col("device_id").isNotNull())
+    anchors = linked.groupBy("device_id").agg(F.min("handle").alias("anchor"))
+    edges = linked.join(anchors, "device_id").select(
+        F.col("handle").alias("src"), F.col("anchor").alias("dst")) \
+        .where(F.col("src") != F.col("dst")).distinct()
+    nodes = real.select(F.col("handle").alias("node")).distinct()
     labels = connected_components(edges, nodes)
-    sized = labels.groupBy("label").agg(
-        F.count_if(F.col("node").startswith("0")).alias("n_handles"),
-        F.count_if(F.col("node").startswith("1")).alias("n_devices"))
-    handles = labels.where(F.col("node").startswith("0")).join(sized, "label")
-    return handles.select(
-        F.expr("substring(node, 2)").alias("handle"),
-        F.expr("substring(label, 2)").alias("cluster_id"),
-        "n_handles", "n_devices")
+    n_handles = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_handles"))
+    n_devices = anchors.join(labels.withColumnRenamed("node", "anchor"), "anchor") \
+        .groupBy("label").agg(F.count(F.lit(1)).alias("n_devices"))
+    sized = n_handles.join(n_devices, "label", "left")
+    return labels.join(sized, "label").select(
+        F.col("node").alias("handle"),
+        F.col("label").alias("cluster_id"),
+        "n_handles",
+        F.coalesce("n_devices", F.lit(0)).cast("long").alias("n_devices"))
 
 
 def normalized_value_report(rows: DataFrame,

@@ -439,3 +439,59 @@ def upload_profile_drift(versions: DataFrame, profile: DataFrame) -> DataFrame:
         "object_name", "upload_id", "version", "pos", "column_name", "n_distinct", "total_records",
         "prev_upload_id", "prev_column_name", "prev_n_distinct", "prev_total_records",
         (F.col("n_distinct") - F.col("prev_n_distinct")).alias("distinct_delta"))
+
+
+# Value patterns of the column type report. ``\A`` and ``\z`` anchor at the very
+# start and end of the value (a bare ``$`` would also match before a final CR).
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+)\z"
+BOOLEAN_PATTERN = r"\A(true|false|True|False|TRUE|FALSE)\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+                     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
+
+
+def column_types(tagged: DataFrame, headers: DataFrame) -> DataFrame:
+    """What kind of values each header column of a delimited upload holds.
+
+    Per ``(upload_id, pos)``: cells of data lines (fields past the header width
+    ignored, short lines simply lack the missing positions), empty cells, and
+    cells that read as integer, decimal (a point or an exponent), boolean, date
+    (``YYYY-MM-DD``) or timestamp (date, then time to minutes or finer, with an
+    optional ``Z`` or ``+hh:mm`` zone).
+    ``inferred_type`` is the narrowest type holding every non-empty cell:
+    integer, decimal, boolean, date, timestamp, else string; ``empty`` when the
+    column has no non-empty cell. One aggregate of flag sums, pre-aggregated in
+    every map task, so a large upload adds one partial row per task and column.
+    """
+    data = spread(tagged.where("is_data"))
+    cells = data.select("upload_id", F.posexplode(F.slice(split_fields("value"), 1, F.col("width")))
+                        .alias("pos", "v"))
+
+    def n_matching(pattern):
+        return F.sum(F.col("v").rlike(pattern).cast("long"))
+
+    counts = cells.groupBy("upload_id", "pos").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.sum((F.col("v") == "").cast("long")).alias("n_empty"),
+        n_matching(INTEGER_PATTERN).alias("n_integer"),
+        n_matching(DECIMAL_PATTERN).alias("n_decimal"),
+        n_matching(BOOLEAN_PATTERN).alias("n_boolean"),
+        n_matching(DATE_PATTERN).alias("n_date"),
+        n_matching(TIMESTAMP_PATTERN).alias("n_timestamp"),
+    )
+    names = ("n_values", "n_empty", "n_integer", "n_decimal", "n_boolean", "n_date", "n_timestamp")
+    joined = header_columns(headers).join(counts, ["upload_id", "pos"], "left").select(
+        "upload_id", "pos", F.col("name").alias("column_name"),
+        *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
+    filled = F.col("n_values") - F.col("n_empty")
+    inferred = (
+        F.when(filled == 0, "empty")
+        .when(F.col("n_integer") == filled, "integer")
+        .when(F.col("n_integer") + F.col("n_decimal") == filled, "decimal")
+        .when(F.col("n_boolean") == filled, "boolean")
+        .when(F.col("n_date") == filled, "date")
+        .when(F.col("n_date") + F.col("n_timestamp") == filled, "timestamp")
+        .otherwise("string")
+    )
+    return joined.withColumn("inferred_type", inferred)

@@ -173,6 +173,13 @@ def upload_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upload_profile_drift(U.upload_versions(uploads, lines), profile)
 
 
+def upload_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delimited upload column: counts of empty, numeric, boolean and date values and the inferred type."""
+    uploads, lines = _tables(spark, data_dir)
+    headers = materialised_headers(spark, uploads, lines, run_folder(spark, "upload_column_types"))
+    return U.column_types(U.delimited_lines(uploads, lines, headers), headers)
+
+
 def upload_content_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from content whether an upload is delimited and flag names that disagree.
 
@@ -195,6 +202,32 @@ def normalize_upload_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) stating each job's result --------------------
 
+UPLOAD_COLUMN_TYPES_SQL = f"""WITH {DELIMITED},
+cells AS (SELECT upload_id, CAST(generate_subscripts(f[1:width], 1) - 1 AS INTEGER) AS pos,
+                 unnest(f[1:width]) AS v FROM data),
+cnt AS (SELECT upload_id, pos, count(*) AS n_values, count(*) FILTER (WHERE v = '') AS n_empty,
+          count(*) FILTER (WHERE regexp_matches(v, '{U.INTEGER_PATTERN}')) AS n_integer,
+          count(*) FILTER (WHERE regexp_matches(v, '{U.DECIMAL_PATTERN}')) AS n_decimal,
+          count(*) FILTER (WHERE regexp_matches(v, '{U.BOOLEAN_PATTERN}')) AS n_boolean,
+          count(*) FILTER (WHERE regexp_matches(v, '{U.DATE_PATTERN}')) AS n_date,
+          count(*) FILTER (WHERE regexp_matches(v, '{U.TIMESTAMP_PATTERN}')) AS n_timestamp
+        FROM cells GROUP BY upload_id, pos),
+hpos AS (SELECT upload_id, CAST(generate_subscripts(hf, 1) - 1 AS INTEGER) AS pos, unnest(hf) AS column_name
+         FROM hdr),
+j AS (SELECT hp.upload_id, hp.pos, hp.column_name, coalesce(n_values, 0) AS n_values,
+        coalesce(n_empty, 0) AS n_empty, coalesce(n_integer, 0) AS n_integer,
+        coalesce(n_decimal, 0) AS n_decimal, coalesce(n_boolean, 0) AS n_boolean,
+        coalesce(n_date, 0) AS n_date, coalesce(n_timestamp, 0) AS n_timestamp
+      FROM hpos hp LEFT JOIN cnt USING (upload_id, pos))
+SELECT *, CASE WHEN n_values - n_empty = 0 THEN 'empty'
+               WHEN n_integer = n_values - n_empty THEN 'integer'
+               WHEN n_integer + n_decimal = n_values - n_empty THEN 'decimal'
+               WHEN n_boolean = n_values - n_empty THEN 'boolean'
+               WHEN n_date = n_values - n_empty THEN 'date'
+               WHEN n_date + n_timestamp = n_values - n_empty THEN 'timestamp'
+               ELSE 'string' END AS inferred_type
+FROM j"""
+
 UPLOAD_LINES_CLEAN_SQL = f"WITH {CLEAN_LINES} SELECT upload_id, line_no, value FROM clean"
 
 UPLOAD_HEADERS_SQL = f"""WITH {DELIMITED}

@@ -137,3 +137,24 @@ def test_normalized_value_report_counts_merges_and_null(spark):
     assert got["device_os"] == (6, 4, 2, 3)
     # country: US, us, NULL, '', Ü -> us, NULL, '', ü
     assert got["country"] == (5, 4, 1, 3)
+
+
+def test_column_types_patterns_and_inferred_type(spark):
+    rows = ["id,amount,flag,day,at,note,gone",
+            "1,1.5,true,2016-02-01,2016-02-01T04:16:12Z,x,",
+            "+2,.5,FALSE,2016-02-02,2016-02-01 04:16,7,",
+            "-3,1e5,False,,2016-02-01,y\r,",  # CR inside a field after the line's own CR is stripped
+            "4,-2,,2016-13-40,2016-02-01T04:16:12.250+02:00,,",
+            "id,amount,flag,day,at,note,gone",  # a repeated header is not data
+            "5"]  # a short line only has its first field
+    u, l = make_tables(spark, [(1, "t.csv")], _lines(1, [r + "\r" for r in rows]))
+    headers = U.delimited_headers(u, l)
+    got = {r.column_name: r for r in U.column_types(U.delimited_lines(u, l, headers), headers).collect()}
+    assert (got["id"].n_values, got["id"].n_integer, got["id"].inferred_type) == (5, 5, "integer")
+    assert (got["amount"].n_integer, got["amount"].n_decimal, got["amount"].inferred_type) == (1, 3, "decimal")
+    assert (got["flag"].n_boolean, got["flag"].n_empty, got["flag"].inferred_type) == (3, 1, "boolean")
+    # month 13 still has the date shape: the rule is about form, not calendar validity
+    assert (got["day"].n_date, got["day"].inferred_type) == (3, "date")
+    assert (got["at"].n_date, got["at"].n_timestamp, got["at"].inferred_type) == (1, 3, "timestamp")
+    assert (got["note"].n_integer, got["note"].inferred_type) == (1, "string")
+    assert (got["gone"].n_values, got["gone"].n_empty, got["gone"].inferred_type) == (4, 4, "empty")

@@ -185,13 +185,16 @@ def upload_content_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per-upload content features are written once (training reads them on every
     optimiser iteration), a logistic regression is fitted on the training
-    uploads and every upload is scored; held-out uploads measure the accuracy.
+    uploads and saved beside them (``PipelineModel.load`` reads it back), and
+    every upload is scored; held-out uploads measure the accuracy.
     """
     uploads, lines = _tables(spark, data_dir)
     out = run_folder(spark, "upload_content_kinds")
     features = write_and_reload(spark, CM.content_features(lines), f"{out}/features",
                                 sort_by=("upload_id",))
-    scores, _ = CM.content_kind_model(uploads, lines, features)
+    scores, model = CM.content_kind_model(uploads, lines, features)
+    if model is not None:
+        model.write().overwrite().save(f"{out}/model")
     return scores
 
 

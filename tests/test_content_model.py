@@ -78,3 +78,18 @@ def test_no_training_uploads_gives_null_predictions(spark):
     assert model is None
     r = scores.collect()[0]
     assert r.p_delimited is None and r.split in ("train", "test")
+
+
+def test_saved_model_scores_the_same(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    u, l = _tables(spark)
+    features = CM.content_features(l)
+    scores, model = CM.content_kind_model(u, l, features)
+    model.write().overwrite().save(str(tmp_path / "model"))
+    again = CM.apply_content_model(PipelineModel.load(str(tmp_path / "model")),
+                                   CM.labelled_uploads(u, features))
+    first = {r.upload_id: r.p_delimited for r in scores.collect()}
+    second = {r.upload_id: r.p_delimited for r in again.collect()}
+    assert first.keys() == second.keys()
+    assert all((first[k] is None and second[k] is None) or abs(first[k] - second[k]) < 1e-12 for k in first)

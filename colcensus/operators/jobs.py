@@ -130,12 +130,19 @@ def _final_outcome(task_events: DataFrame) -> DataFrame:
 
 def job_durations(task_events: DataFrame) -> DataFrame:
     """Per task: sent, started and finished times, outcome, queue wait and run time."""
-    base = task_events.groupBy("task_id").agg(
+    # One aggregate per task: final events are picked out by condition, since
+    # min and min_by skip rows whose value or ordering is NULL.
+    final = F.col("event_type").isin(*FINAL_EVENTS)
+    rank = F.when(F.col("event_type") == "task-succeeded", 0).when(
+        F.col("event_type") == "task-failed", 1).otherwise(2)
+    j = task_events.groupBy("task_id").agg(
         F.min("task_name").alias("task_name"),
         F.min(F.when(F.col("event_type") == "task-sent", F.col("ts"))).alias("sent_at"),
         F.min(F.when(F.col("event_type") == "task-started", F.col("ts"))).alias("started_at"),
+        F.min(F.when(final, F.col("ts"))).alias("finished_at"),
+        F.min_by(F.regexp_replace("event_type", "^task-", ""),
+                 F.when(final, F.struct(F.col("ts"), -rank))).alias("outcome"),
     )
-    j = base.join(_final_outcome(task_events), "task_id", "left")
     return j.select(
         "task_id", "task_name", "sent_at", "started_at", "finished_at", "outcome",
         seconds_between("sent_at", "started_at").alias("wait_s"),

@@ -176,11 +176,16 @@ def profile_result_json(profile: DataFrame) -> DataFrame:
     later duplicate name - or a column named ``total_records`` - overwrites the
     earlier value. Keys are emitted in code-point order.
     """
-    totals = profile.groupBy("upload_id").agg(F.first("total_records").alias("value")).select(
-        "upload_id", F.lit("total_records").alias("key"), "value", F.lit(-1).alias("pos"))
-    cols = profile.select("upload_id", F.col("column_name").alias("key"),
-                          F.col("n_distinct").alias("value"), "pos")
-    entries = totals.unionByName(cols).groupBy("upload_id", "key").agg(
+    # Every profile row yields its own entry and the upload's row count at
+    # position -1, so the profile is read in one branch (a second branch would
+    # compute the whole profile again).
+    pairs = F.array(
+        F.struct(F.lit("total_records").alias("key"), F.col("total_records").alias("value"),
+                 F.lit(-1).alias("pos")),
+        F.struct(F.col("column_name").alias("key"), F.col("n_distinct").alias("value"),
+                 F.col("pos").alias("pos")),
+    )
+    entries = profile.select("upload_id", F.inline(pairs)).groupBy("upload_id", "key").agg(
         F.max_by("value", "pos").alias("value"))
     return entries.groupBy("upload_id").agg(
         F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value")))))

@@ -77,6 +77,12 @@ def _event_state(col="event_type") -> F.Column:
     return expr
 
 
+def _deciding_event():
+    """Aggregate: the event with the greatest ``ts`` (ties by event type order) as a struct."""
+    return F.max_by(F.struct("task_name", "event_type", "ts", "exception", "result"),
+                    F.struct("ts", _event_rank().alias("rank")))
+
+
 def task_run_state(task_events: DataFrame) -> DataFrame:
     """Current queue state per task: ``task_id, task_name, state, info, state_at``.
 
@@ -84,11 +90,7 @@ def task_run_state(task_events: DataFrame) -> DataFrame:
     event type order. ``info`` is the error for FAILURE and RETRY, the return
     text for SUCCESS, else NULL. Repeated deliveries change nothing.
     """
-    ev = task_events.select(
-        "task_id",
-        F.struct("ts", _event_rank().alias("rank")).alias("ord"),
-        F.struct("task_name", "event_type", "ts", "exception", "result").alias("e"))
-    best = ev.groupBy("task_id").agg(F.max_by("e", "ord").alias("e"))
+    best = task_events.groupBy("task_id").agg(_deciding_event().alias("e"))
     state = _event_state("e.event_type")
     info = (F.when(state.isin("FAILURE", "RETRY"), F.col("e.exception"))
             .when(state == "SUCCESS", F.col("e.result")))
@@ -149,11 +151,18 @@ def job_durations(task_events: DataFrame) -> DataFrame:
         seconds_between("started_at", "finished_at").alias("run_s"))
 
 
-def job_failure_rates(task_events: DataFrame, states: DataFrame) -> DataFrame:
-    """Daily task outcomes per task name."""
-    day = task_events.groupBy("task_id").agg(F.coalesce(
-        F.min(F.when(F.col("event_type") == "task-sent", F.col("ts"))), F.min("ts")).alias("t0"))
-    j = states.join(day, "task_id")
+def job_failure_rates(task_events: DataFrame) -> DataFrame:
+    """Daily task outcomes per task name.
+
+    A task's day is that of its first task-sent event (else of its first event)
+    and its outcome is its current state as in :func:`task_run_state`; both come
+    from one aggregate per task.
+    """
+    j = task_events.groupBy("task_id").agg(
+        _deciding_event().alias("e"),
+        F.coalesce(F.min(F.when(F.col("event_type") == "task-sent", F.col("ts"))),
+                   F.min("ts")).alias("t0"),
+    ).select(F.col("e.task_name").alias("task_name"), _event_state("e.event_type").alias("state"), "t0")
     s = F.col("state")
     agg = j.groupBy(F.to_date("t0").alias("day"), "task_name").agg(
         F.count(F.lit(1)).alias("n_tasks"),

@@ -44,8 +44,7 @@ def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily task outcomes per task name, with the failure rate."""
-    ev = _events(spark, data_dir)
-    return J.job_failure_rates(ev, J.task_run_state(ev))
+    return J.job_failure_rates(_events(spark, data_dir))
 
 
 def stuck_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

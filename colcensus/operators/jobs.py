@@ -206,16 +206,22 @@ def worker_load(task_events: DataFrame) -> DataFrame:
     )
 
 
-def task_retry_counts(task_events: DataFrame, states: DataFrame) -> DataFrame:
-    """Retried tasks: distinct retry events, highest retry count, errors and final state."""
+def task_retry_counts(task_events: DataFrame) -> DataFrame:
+    """Retried tasks: distinct retry events, highest retry count, errors and final state.
+
+    The final state is the current state of :func:`task_run_state`, taken in the
+    same per-task aggregate (repeated events do not change the deciding event).
+    """
     ev = task_events.distinct()
     retried = F.col("event_type") == "task-retried"
     agg = ev.groupBy("task_id").agg(
         F.count_if(retried).alias("n_retries"),
         F.max("retries").alias("max_retries"),
         F.sort_array(F.collect_set(F.when(retried, F.col("exception")))).alias("exceptions"),
+        _deciding_event().alias("e"),
     ).where(F.col("n_retries") > 0)
-    return agg.join(states.select("task_id", F.col("state").alias("final_state")), "task_id")
+    return agg.select("task_id", "n_retries", "max_retries", "exceptions",
+                      _event_state("e.event_type").alias("final_state"))
 
 
 def task_event_dedup(task_events: DataFrame) -> DataFrame:

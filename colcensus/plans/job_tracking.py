@@ -60,8 +60,7 @@ def worker_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retried tasks: retries, highest retry count, errors and final state."""
-    ev = _events(spark, data_dir)
-    return J.task_retry_counts(ev, J.task_run_state(ev))
+    return J.task_retry_counts(_events(spark, data_dir))
 
 
 def task_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.llm import sentencepiece_codec, toxicity
+from colcensus.llm import decontamination, sentencepiece_codec, sharding, token_counts, toxicity
+from colcensus.session import work_dir
 from colcensus.sources.tables import read_table
 
 
@@ -42,3 +43,32 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str, model_file: str = None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(sentencepiece_codec.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, model_file: str = None) -> DataFrame:
+    """Count every document's tokens under a unigram model, to size a training run."""
+    model = sentencepiece_codec.read_model(model_file or _tokenizer_file("piece_bpe_32k.model"))
+    return read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        token_counts.count_tokens(F.col("text"), model).alias("n_tokens"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Deal all documents to shards of near-equal bytes, each document with a place in its shard."""
+    text = F.coalesce("text", F.lit(""))
+    records = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    slotted = sharding.with_slots(records, "doc_id", "text_crc32")
+    sizes = sharding.slot_sizes(slotted)
+    maps = work_dir(spark, "shard_maps")
+    sharding.save_map(spark, maps, 1, sizes, sharding.assign(sizes, shards))
+    placed = sharding.place(slotted, sharding.read_map(spark, maps, 1), "doc_id", "text_crc32")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each document and benchmark item that the document holds."""
+    found = decontamination.find_items(F.col("text"), read_table(spark, data_dir, "benchmark"))
+    return read_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("hit")).select(
+        "doc_id", "hit.item_id", "hit.score", "hit.overlap")

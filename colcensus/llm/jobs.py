@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.llm import decontamination, sentencepiece_codec, sharding, token_counts, toxicity
+from colcensus.llm import decontamination, near_duplicates, sentencepiece_codec, sharding, token_counts, toxicity
 from colcensus.session import work_dir
 from colcensus.sources.tables import read_table
 
@@ -72,3 +72,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_items(F.col("text"), read_table(spark, data_dir, "benchmark"))
     return read_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("hit")).select(
         "doc_id", "hit.item_id", "hit.score", "hit.overlap")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles are at least 85 % the same; one of each group is marked as kept."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"),
+                                           near_duplicates.Likeness(words=3, percent=85))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.llm import decontamination, near_duplicates, sentencepiece_codec, sharding, token_counts, toxicity
+from colcensus.llm import decontamination, near_duplicates, repeated_passages, sentencepiece_codec, sharding, token_counts, toxicity
 from colcensus.session import work_dir
 from colcensus.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose three-word shingles are at least 85 % the same; one of each group is marked as kept."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"),
                                            near_duplicates.Likeness(words=3, percent=85))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every string of 200 bytes that occurs twice out of all documents, and report what is left of each."""
+    return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), with_text=False).drop("text").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

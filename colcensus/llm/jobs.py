@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.llm import decontamination, near_duplicates, repeated_passages, sentencepiece_codec, sharding, token_counts, toxicity
-from colcensus.session import work_dir
+from colcensus.llm import (
+    decontamination, fingerprints, license_scan, near_duplicates, repeated_passages, sentencepiece_codec, sharding,
+    token_counts, toxicity,
+)
+from colcensus.session import materialise, work_dir
 from colcensus.sources.tables import read_table
 
 
@@ -84,3 +87,42 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs twice out of all documents, and report what is left of each."""
     return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), with_text=False).drop("text").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy whose second half comes from the next document.
+
+    ``near_edited`` and ``near_next`` show how well fingerprints tell a changed
+    copy from another text. Documents whose id is divisible by 100 also look up
+    how many documents, themselves included, lie within the search radius.
+    """
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    key = ["stretch", "row", "doc_id", "place", "next_place", "n_chars", "edited_sha256"]
+    both = fingerprints.with_next(read_table(spark, data_dir, "documents")).withColumn("edited", edited).select(
+        "*", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    sides = both.select(*key, F.posexplode(F.array("text", "edited")).alias("side", "text"))
+    own, changed = F.col("side") == 0, F.col("side") == 1
+    prints = materialise(
+        fingerprints.fingerprints(sides, *key, "side").groupBy(*key).agg(
+            *(F.max(F.when(side, F.col(part))).alias(name) for side, part, name in (
+                (own, "high", "high"), (own, "low", "low"), (changed, "high", "edited_high"), (changed, "low", "edited_low")))),
+        "document_fingerprints")
+    following = prints.select(F.col("place").alias("next_place"), F.col("high").alias("next_high"),
+                              F.col("low").alias("next_low")).dropDuplicates(["next_place"])
+    halves = F.col("high"), F.col("low")
+    asks = prints.where("doc_id % 100 = 0")
+    copies = prints.groupBy(F.col("high").alias("other_high"), F.col("low").alias("other_low")).count()
+    near = fingerprints.within(asks, prints).join(copies, ["other_high", "other_low"]).groupBy("high", "low").agg(
+        F.sum("count").alias("n_within"))
+    counted = asks.select("stretch", "row", *halves).join(near, ["high", "low"]).select("stretch", "row", "n_within")
+    return prints.join(following, "next_place").join(counted, ["stretch", "row"], "left").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(*halves).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_high"), F.col("edited_low")).alias("edited_fingerprint"),
+        fingerprints.likeness(*halves, F.col("edited_high"), F.col("edited_low")).alias("near_edited"),
+        fingerprints.likeness(*halves, F.col("next_high"), F.col("next_low")).alias("near_next"), "n_within")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find license phrases in every document."""
+    return license_scan.scan(read_table(spark, data_dir, "documents"))

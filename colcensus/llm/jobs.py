@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.llm import (
-    decontamination, fingerprints, license_scan, near_duplicates, repeated_passages, sentencepiece_codec, sharding,
-    token_counts, toxicity,
+    decontamination, fingerprints, license_scan, near_duplicates, personal_data, repeated_passages,
+    sentencepiece_codec, sharding, token_counts, toxicity,
 )
 from colcensus.session import materialise, work_dir
 from colcensus.sources.tables import read_table
@@ -126,3 +126,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find license phrases in every document."""
     return license_scan.scan(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: counts of checked finds by kind, and all spans."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(documents, personal_data.fit(documents)).select(
+        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS),
+        personal_data.all_checked().alias("checked"), "added")
+    return found.select(
+        "doc_id", *(f"n_{k}" for k in personal_data.KINDS), F.sha2(personal_data.as_text(F.col("checked")), 256).alias("base_sha256"),
+        personal_data.as_text(F.array_sort(F.concat("checked", "added"))).alias("spans"))

@@ -64,7 +64,6 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text, place, hasher(place, place + GRAM), around
 
 
-@F.arrow_udf(ANCHORS)
 def _anchors(texts: pa.Array) -> pa.Array:
     texts = large_text(texts)
     counts, parts = [np.zeros(1, np.int64)], []
@@ -167,7 +166,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans ``low, high`` that repeats cover in each text (``text_hash, n_bytes, text``); they may overlap."""
     identity = ["text_hash", "n_bytes"]
     long = texts.where(F.col("n_bytes") >= LENGTH)
-    found = long.select(*identity, F.explode(_anchors("text")).alias("x")).select(*identity, "x.*")
+    found = long.select(*identity, F.explode(F.arrow_udf(_anchors, ANCHORS)("text")).alias("x")).select(*identity, "x.*")
     twice = materialise(found.groupBy("gram").count().where("count > 1").select("gram"), "repeated_grams")
     places = materialise(found.join(twice, "gram").groupBy(*identity, "place", "gram", "around")
                          .agg(F.count(F.lit(1)).alias("copies")), "repeated_places")

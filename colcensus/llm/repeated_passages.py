@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions.udf_support import ship_by_value
-from colcensus.llm.text import RangeHasher, chunks, flat_bytes, large_text, mix
+from colcensus.llm.text import RangeHasher, chunks, flat_bytes, large_text, mix, take_ranges
 from colcensus.session import materialise
 
 ship_by_value(__name__)
@@ -38,6 +38,8 @@ LENGTH, GRAM = 200, 50
 STARTS = LENGTH - GRAM + 1  # of grams in a stretch; an anchor's surroundings begin up to STARTS - 1 bytes before it
 #: Surroundings in a block of one anchor, and about how many are compared in one call.
 BLOCK, CALL = 512, 4000
+#: Pairs of surroundings that are compared at a time.
+PAIRS = 20_000
 ANCHORS = "array<struct<gram:bigint,around:bigint,place:int>>"
 ANCHOR_TYPE = pa.struct([("gram", pa.int64()), ("around", pa.int64()), ("place", pa.int32())])
 
@@ -86,47 +88,51 @@ def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
-def reach(left: np.ndarray, right: np.ndarray, lone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far repeats go to the left and right of each ``lone`` anchor; 0 and 0 where there is none.
+def common(rows: np.ndarray, lengths: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many first bytes rows ``x`` and ``y`` share, pair by pair."""
+    differ = rows[x] != rows[y]
+    differ[:, -1] = True
+    return np.minimum(differ.argmax(axis=1), np.minimum(lengths[x], lengths[y]))
 
-    ``left`` holds the bytes before the anchors, nearest first, ``right`` those
-    after the gram; a row ends with a number of its own.
+
+def reach(data: list[bytes], place: np.ndarray, group: np.ndarray, lone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far repeats go to the left and right of each anchor marked ``lone``; 0 and 0 where there is none.
+
+    ``data`` holds the surroundings, sorted by ``group``; only those of one group are compared.
     """
-    out = np.zeros((2, len(lone)), np.int64)
-    for k, row in enumerate(lone):
-        before = (left != left[row]).argmax(axis=1)
-        after = (right != right[row]).argmax(axis=1) + GRAM
-        before[row] = after[row] = 0
-        good = before + after >= LENGTH
-        if good.any():
-            out[:, k] = before[good].max(), after[good].max()
-    return out[0], out[1]
+    length = np.fromiter(map(len, data), np.int64, len(data))
+    flat = np.frombuffer(b"".join(data), np.uint8)
+    before = np.minimum(place, STARTS - 1)
+    after = length - before - GRAM
+    anchor = np.cumsum(length) - length + before
+    step = np.arange(STARTS)
+    left = flat[np.maximum(anchor[:, None] - 1 - step, 0)]  # nearest first
+    right = flat[np.minimum(anchor[:, None] + GRAM + step, len(flat) - 1)]
+
+    own = np.flatnonzero(lone)
+    start, stop = np.searchsorted(group, group[own]), np.searchsorted(group, group[own], "right")
+    x, y = np.repeat(own, stop - start), take_ranges(start, stop - start)
+    to_left, to_right = np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
+    for a in range(0, len(x), PAIRS):
+        i, j = x[a:a + PAIRS], y[a:a + PAIRS]
+        i, j = i[i != j], j[i != j]
+        low, high = common(left, before, i, j), common(right, after, i, j) + GRAM
+        good = low + high >= LENGTH
+        np.maximum.at(to_left, i[good], low[good])
+        np.maximum.at(to_right, i[good], high[good])
+    return to_left, to_right
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """Reach of the repeats at anchors whose surroundings occur once, among all surroundings of the same anchor."""
-    rows = table.to_pandas().sort_values(["gram", "a", "b"], ignore_index=True)
-    bounds = np.append(np.flatnonzero((rows[["gram", "a", "b"]] != rows[["gram", "a", "b"]].shift()).any(axis=1)), len(rows))
-    before, after = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-    lone, place, data = (rows[c].to_numpy() for c in ("lone", "place", "bytes"))
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        own = np.flatnonzero(lone[low:high])
-        if not len(own) or high - low < 2:
-            continue
-        left = np.full((high - low, STARTS), -1, np.int16)
-        right = np.full((high - low, STARTS), -1, np.int16)
-        left -= np.arange(high - low, dtype=np.int16)[:, None]
-        right -= np.arange(high - low, dtype=np.int16)[:, None]
-        for k in range(high - low):
-            raw = np.frombuffer(data[low + k], np.uint8)
-            start = min(int(place[low + k]), STARTS - 1)
-            left[k, :start] = raw[:start][::-1]
-            right[k, :len(raw) - start - GRAM] = raw[start + GRAM:]
-        before[low + own], after[low + own] = reach(left, right, own)
-    found = rows[after > 0]
-    span = found["place"] - before[after > 0], found["place"] + after[after > 0]
-    return pa.table({"text_hash": found["text_hash"], "n_bytes": found["n_bytes"],
-                     "low": span[0].astype(np.int32), "high": span[1].astype(np.int32)})
+    table = table.sort_by([("gram", "ascending"), ("a", "ascending"), ("b", "ascending")])
+    keys = np.column_stack([table[c].to_numpy() for c in ("gram", "a", "b")])
+    group = np.append(0, np.cumsum((keys[1:] != keys[:-1]).any(axis=1)))
+    place = table["place"].to_numpy().astype(np.int64)
+    left, right = reach(table["bytes"].to_pylist(), place, group, table["lone"].to_numpy())
+    found = right > 0
+    return pa.table({"text_hash": table["text_hash"].to_numpy()[found], "n_bytes": table["n_bytes"].to_numpy()[found],
+                     "low": (place - left)[found].astype(np.int32), "high": (place + right)[found].astype(np.int32)})
 
 
 CLEANED = "struct<text:string,n_removed:bigint,n_spans:bigint,kept_sha256:string>"

@@ -187,7 +187,8 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
         "near_duplicates_blocks")
     placed = materialise(clusters.join(blocks, "cluster").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "near_duplicates_members")
-    with_sets = texts.join(placed, F.col("doc_id") == F.col("node")).select(
+    # The members grow with the documents: always shuffled, so that a job needs disk in proportion to its input.
+    with_sets = texts.join(placed.hint("merge"), F.col("doc_id") == F.col("node")).select(
         "cluster", "blocks", "block", "node", _sets(likeness.words)("text").alias("shingles"))
     cells = with_sets.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "cluster", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "node", "shingles")

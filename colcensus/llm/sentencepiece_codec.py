@@ -94,11 +94,17 @@ def merge_words(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.nda
     word = np.repeat(np.arange(len(words)), lengths)
     place = np.arange(len(codes))  # of a symbol's first character, to find what other characters are
     done = []
+
+    def pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and merged piece of the symbols ``at`` with the next ones of their words."""
+        following = np.minimum(at + 1, len(sym) - 1)
+        ranks, pieces = table.lookup(sym[at], sym[following])
+        ranks[(word[following] != word[at]) | (following == at)] = NO_RANK
+        return ranks, pieces
+
+    rank, merged = pairs(np.arange(len(sym))) if len(sym) else (sym, sym)
     while len(sym):
         same = word[1:] == word[:-1]
-        rank, merged = table.lookup(sym[:-1], sym[1:])
-        rank[~same] = NO_RANK
-        rank, merged = np.append(rank, NO_RANK), np.append(merged, 0)
         first = np.flatnonzero(np.append(True, ~same))
         best = np.minimum.reduceat(rank, first)
         size = np.diff(np.append(first, len(sym)))
@@ -136,7 +142,10 @@ def merge_words(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.nda
         sym[at] = now
         stay = np.ones(len(sym), bool)
         stay[at + 1] = False
-        sym, word, place = sym[stay], word[stay], place[stay]
+        sym, word, place, rank, merged = (x[stay] for x in (sym, word, place, rank, merged))
+        at = (np.cumsum(stay) - 1)[at]
+        changed = np.concatenate([at, np.maximum(at - 1, 0)])  # only pairs with a new symbol change
+        rank[changed], merged[changed] = pairs(changed)
     place, word, sym = (np.concatenate(x) for x in zip(*done)) if done else (np.zeros(0, np.int64),) * 3
     order = np.argsort(place, kind="stable")
     place, word, ids = place[order], word[order], sym[order]

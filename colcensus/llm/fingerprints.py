@@ -86,8 +86,8 @@ def with_next(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     span = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
     least, most, count = (x or 0 for x in span)
-    width = max(1, (most - least + 1) * STRETCH // max(count, 1))
-    rows = rows.withColumn("stretch", F.floor((F.col("place") - F.lit(least)) / F.lit(width)))
+    width = max(1.0, (most - least + 1) * STRETCH / max(count, 1))
+    rows = rows.withColumn("stretch", F.floor(F.col("place") / F.lit(width)))
     heads = rows.groupBy("stretch").agg(F.min("place").alias("place"))
     everywhere = Window.orderBy("stretch")  # one row for each stretch
     before = F.coalesce(F.lag("stretch").over(everywhere),

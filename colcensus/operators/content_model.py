@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions.fields import strip_trailing_cr
-from colcensus.sources.tables import spread
 from colcensus.sources.uploads import is_delimited_name
 
 FEATURES = (
@@ -58,7 +57,7 @@ def _count_char(value, char: str):
 def content_features(lines: DataFrame) -> DataFrame:
     """One row per upload with lines: ``upload_id, n_lines`` and the model's features."""
     value = strip_trailing_cr("value")
-    per_line = spread(lines.select("upload_id", "value")).select(
+    per_line = lines.select("upload_id", "value").select(
         "upload_id",
         F.length(value).alias("n_chars"),
         _count_char(value, ",").alias("n_commas"),

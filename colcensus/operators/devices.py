@@ -13,24 +13,23 @@ from pyspark.sql import functions as F
 from colcensus.functions.fields import field, is_missing, is_real_handle, split_fields
 from colcensus.operators.missing import floored_percentage, missing_count, present_count
 from colcensus.operators.profiling import distinct_with_null
-from colcensus.sources.tables import spread
 from colcensus.sources.uploads import DEVICE_COLUMNS
 
 REPORT_COLUMNS = ("total_records", "num_uniq_handles", "num_unique_deviceid",
                   "num_unique_devicetypes", "num_unique_deviceos", "num_unique_dev_country")
 
 
-def _device_report_from_lines(lines: DataFrame) -> DataFrame:
-    f = split_fields("value")
-    per_line = spread(lines).select("upload_id", f.alias("f"))
+def _device_report_from_lines(lines: DataFrame, counted) -> DataFrame:
+    """The report over the ``counted`` lines of each upload; an upload without any has zeros."""
+    per_line = lines.select("upload_id", F.when(counted, split_fields("value")).alias("f"))
     agg = per_line.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("total_records"),
+        F.count("f").alias("total_records"),
         F.count_if(~field("f", 0).contains("-1")).alias("num_uniq_handles"),
         F.count_distinct(field("f", 1)).alias("num_unique_deviceid"),
         F.count_distinct(field("f", 2)).alias("num_unique_devicetypes"),
         F.count_distinct(field("f", 3)).alias("num_unique_deviceos"),
         F.count_distinct(field("f", 4)).alias("num_unique_dev_country"),
-        F.count_if(F.size("f") < 5).alias("_short"),
+        F.count_if(F.col("f").isNotNull() & (F.size("f") < 5)).alias("_short"),
     )
     return agg.where(F.col("_short") == 0).select("upload_id", *REPORT_COLUMNS)
 
@@ -42,23 +41,22 @@ def device_report(device_lines: DataFrame, include_header: bool = False) -> Data
     line - header, repeated headers and blank lines - as the original job did. An
     upload with any counted line of fewer than five fields gives no row.
     """
-    lines = device_lines if include_header else device_lines.where("is_data")
-    return _device_report_from_lines(lines)
+    return _device_report_from_lines(device_lines, F.lit(True) if include_header else F.col("is_data"))
 
 
 def device_missing_report(device_lines: DataFrame) -> DataFrame:
     """Per devices upload: data lines, lines missing a handle, exact markers, floored percentage."""
-    data = device_lines.where("is_data").select("upload_id", split_fields("value").alias("f"))
+    data = device_lines.select("upload_id", F.when(F.col("is_data"), split_fields("value")).alias("f"))
     h = field("f", 0)
     agg = data.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("total_records"),
+        F.count("f").alias("total_records"),
         F.count_if(h.contains("-1")).alias("n_missing"),
         F.count_if(h == "-1").alias("n_exact_marker"),
-        F.count_if(F.size("f") < 5).alias("_short"),
+        F.count_if(F.col("f").isNotNull() & (F.size("f") < 5)).alias("_short"),
     )
     return agg.where(F.col("_short") == 0).select(
         "upload_id", "total_records", "n_missing", "n_exact_marker",
-        floored_percentage("n_missing", "total_records").alias("pct_missing"))
+        F.when(F.col("total_records") > 0, floored_percentage("n_missing", "total_records")).alias("pct_missing"))
 
 
 def device_upload_rows(device_lines: DataFrame):

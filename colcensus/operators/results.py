@@ -21,7 +21,7 @@ def _entries(text):
         return None
     try:
         pairs = json.loads(text, object_pairs_hook=list)
-    except ValueError:
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply for a result
         return None
     if not isinstance(pairs, list) or (pairs and not isinstance(pairs[0], tuple)):
         return None

@@ -163,11 +163,13 @@ def approx_devices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reference SQL (DuckDB) stating each job's result --------------------
 
 _REPORT_OVER = """
-SELECT upload_id, count(*) AS total_records,
-       count(*) FILTER (WHERE NOT contains(f[1], '-1')) AS num_uniq_handles,
-       count(DISTINCT f[2]) AS num_unique_deviceid, count(DISTINCT f[3]) AS num_unique_devicetypes,
-       count(DISTINCT f[4]) AS num_unique_deviceos, count(DISTINCT f[5]) AS num_unique_dev_country
-FROM dev_all WHERE {where} GROUP BY upload_id HAVING count(*) FILTER (WHERE len(f) < 5) = 0"""
+SELECT upload_id, count(*) FILTER (WHERE {where}) AS total_records,
+       count(*) FILTER (WHERE {where} AND NOT contains(f[1], '-1')) AS num_uniq_handles,
+       count(DISTINCT f[2]) FILTER (WHERE {where}) AS num_unique_deviceid,
+       count(DISTINCT f[3]) FILTER (WHERE {where}) AS num_unique_devicetypes,
+       count(DISTINCT f[4]) FILTER (WHERE {where}) AS num_unique_deviceos,
+       count(DISTINCT f[5]) FILTER (WHERE {where}) AS num_unique_dev_country
+FROM dev_all GROUP BY upload_id HAVING count(*) FILTER (WHERE {where} AND len(f) < 5) = 0"""
 
 DEVICE_REPORT_SQL = f"WITH {DEVICES}" + _REPORT_OVER.format(where="is_data")
 
@@ -180,10 +182,12 @@ SELECT upload_id, CAST(json_object('total_records', total_records, 'num_uniq_han
   AS VARCHAR) AS result FROM rep"""
 
 DEVICE_MISSING_REPORT_SQL = f"""WITH {DEVICES}
-SELECT upload_id, count(*) AS total_records, count(*) FILTER (WHERE contains(f[1], '-1')) AS n_missing,
-       count(*) FILTER (WHERE f[1] = '-1') AS n_exact_marker,
-       CAST((count(*) FILTER (WHERE contains(f[1], '-1'))) * 100 // count(*) AS DOUBLE) AS pct_missing
-FROM dev_all WHERE is_data GROUP BY upload_id HAVING count(*) FILTER (WHERE len(f) < 5) = 0"""
+SELECT upload_id, count(*) FILTER (WHERE is_data) AS total_records,
+       count(*) FILTER (WHERE is_data AND contains(f[1], '-1')) AS n_missing,
+       count(*) FILTER (WHERE is_data AND f[1] = '-1') AS n_exact_marker,
+       CAST((count(*) FILTER (WHERE is_data AND contains(f[1], '-1'))) * 100
+            // nullif(count(*) FILTER (WHERE is_data), 0) AS DOUBLE) AS pct_missing
+FROM dev_all GROUP BY upload_id HAVING count(*) FILTER (WHERE is_data AND len(f) < 5) = 0"""
 
 DEVICE_UPLOAD_ROWS_SQL = f"""WITH {DEVICES}
 SELECT upload_id, line_no, f[1] AS handle, f[2] AS device_id, f[3] AS device_type, f[4] AS device_os,

@@ -62,8 +62,12 @@ def run_statistics_job(spark: SparkSession, data_dir: str, url: str = DEFAULT_UR
     done = False
     if upload_id is not None:
         uploads, lines = _one_upload(spark, data_dir, upload_id)
-        results = U.profile_result_json(U.profile_uploads(uploads, lines))
-        done = store.update_with_result(job_id, 100, "Finished", results)
+        try:
+            results = U.profile_result_json(U.profile_uploads(uploads, lines))
+            done = store.update_with_result(job_id, 100, "Finished", results)
+        except Exception:
+            store.update(job_id, current=0, status="Failed", result="")
+            raise
     if not done:
         store.update(job_id, current=0, status="Failed", result="")
     return store.read(job_id)

@@ -14,19 +14,6 @@ SERVICE_TABLES = (
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
-
-    A file written as one row group is read by one task, and everything before
-    the first shuffle (tokenising, exploding, partial aggregation) would run in
-    that task. Large tables already have many splits, and then nothing changes.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

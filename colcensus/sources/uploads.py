@@ -7,9 +7,8 @@ Unicode composition, blank lines - is kept exactly.
 
 Per-upload facts (first line number, header) are computed with a grouped
 aggregate, which Spark pre-aggregates inside each map task, and joined back to the
-lines by ``upload_id``. That side has one row per upload; adaptive execution
-broadcasts it when it is small and otherwise splits the partitions of very large
-uploads, so a single upload holding much of the data does not land in one task.
+lines by upload and a part of the line number (:func:`join_facts`), so a single
+upload holding much of the data is joined, and then grouped, in many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions.fields import split_fields, strip_bom, strip_trailing_cr
+from colcensus.session import materialise
+
+#: Parts that the lines of every upload are dealt to in joins.
+LINE_PARTS = 64
 
 DEVICE_COLUMNS = ("handle", "device_id", "device_type", "device_os", "country")
 
@@ -33,6 +36,17 @@ def upload_kinds(uploads: DataFrame) -> DataFrame:
     return uploads.select("upload_id", is_delimited_name("object_name").alias("is_delimited"))
 
 
+def join_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join lines with a table that has at most one row per upload.
+
+    The lines of an upload are dealt to ``LINE_PARTS`` parts and the small table
+    is repeated for each, so that no upload meets in one task.
+    """
+    part = F.pmod("line_no", F.lit(LINE_PARTS))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LINE_PARTS - 1).cast("long")))
+    return lines.withColumn("_part", part).join(facts.withColumn("_part", parts), ["upload_id", "_part"]).drop("_part")
+
+
 def first_line_numbers(lines: DataFrame) -> DataFrame:
     """One row per upload with lines: ``upload_id, first_line_no``."""
     return lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
@@ -46,7 +60,7 @@ def clean_lines(lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """
     if firsts is None:
         firsts = first_line_numbers(lines)
-    tagged = lines.join(firsts.select("upload_id", "first_line_no"), "upload_id")
+    tagged = join_facts(lines, firsts.select("upload_id", "first_line_no"))
     is_first = F.col("line_no") == F.col("first_line_no")
     return tagged.select(
         "upload_id",
@@ -58,22 +72,25 @@ def clean_lines(lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
 
 def select_uploads(uploads: DataFrame, lines: DataFrame, delimited: bool) -> DataFrame:
     wanted = upload_kinds(uploads).where(F.col("is_delimited") == F.lit(delimited))
-    return lines.join(wanted.select("upload_id"), "upload_id", "left_semi")
+    return join_facts(lines, wanted.select("upload_id").distinct()).select(*lines.columns)
 
 
 def text_lines(uploads: DataFrame, lines: DataFrame, firsts: DataFrame = None) -> DataFrame:
     """Cleaned lines of text (not ``*.csv``) uploads."""
-    return clean_lines(select_uploads(uploads, lines, delimited=False), firsts)
+    text = upload_kinds(uploads).where(~F.col("is_delimited")).select("upload_id")
+    firsts = first_line_numbers(lines) if firsts is None else firsts
+    return clean_lines(lines, firsts.join(text, "upload_id", "left_semi"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each upload's first line: ``upload_id, first_line_no, raw_header``.
 
-    The least line number is a hash aggregate over two narrow columns; the line
-    itself is then picked out by a join on ``(upload_id, line_no)`` against that
-    one-row-per-upload table, so no line is sorted or gathered per upload.
+    The least line number is a hash aggregate over two narrow columns, written
+    once. Only lines up to the greatest of those numbers can be first ones, which
+    the scan filters by; a join on ``(upload_id, line_no)`` picks them out.
     """
-    firsts = first_line_numbers(lines)
+    firsts = materialise(first_line_numbers(lines), "first_line_numbers")
+    lines = lines.where(F.col("line_no") <= F.lit(firsts.agg(F.max("first_line_no")).first()[0]))
     picked = lines.select("upload_id", F.col("line_no").alias("first_line_no"),
                           F.col("value").alias("raw_header"))
     return picked.join(firsts, ["upload_id", "first_line_no"])
@@ -99,10 +116,10 @@ def delimited_lines(uploads: DataFrame, lines: DataFrame, headers: DataFrame = N
     width``. ``is_data`` marks lines that differ from the header text; the first
     line and repeated header lines are not data.
     """
-    selected = select_uploads(uploads, lines, delimited=True)
     if headers is None:
-        headers = upload_headers(selected)
-    tagged = selected.join(headers, "upload_id")
+        headers = upload_headers(select_uploads(uploads, lines, delimited=True))
+    delimited = upload_kinds(uploads).where("is_delimited").select("upload_id")
+    tagged = join_facts(lines, headers.join(delimited, "upload_id", "left_semi"))
     is_first = F.col("line_no") == F.col("first_line_no")
     value = strip_bom(strip_trailing_cr("value"), is_first)
     return tagged.select(

@@ -158,3 +158,32 @@ def test_column_types_patterns_and_inferred_type(spark):
     assert (got["at"].n_date, got["at"].n_timestamp, got["at"].inferred_type) == (1, 3, "timestamp")
     assert (got["note"].n_integer, got["note"].inferred_type) == (1, "string")
     assert (got["gone"].n_values, got["gone"].n_empty, got["gone"].inferred_type) == (4, 4, "empty")
+
+
+def test_a_devices_upload_with_only_a_header_is_reported(spark):
+    from colcensus.operators.devices import device_missing_report, device_report
+    from colcensus.sources.uploads import device_upload_lines
+
+    header = "handle,device_id,device_type,device_os,country"
+    u, l = make_tables(spark, [(1, "a.csv"), (2, "b.csv")], [(1, 1, header), (2, 4, header), (2, 5, "-1,d,t,o,c")])
+    lines = device_upload_lines(u, l)
+    assert sorted(map(tuple, device_report(lines).collect())) == [(1, 0, 0, 0, 0, 0, 0), (2, 1, 0, 1, 1, 1, 1)]
+    assert sorted(map(tuple, device_missing_report(lines).collect())) == [(1, 0, 0, 0, None), (2, 1, 1, 1, 100.0)]
+
+
+def test_a_large_upload_is_joined_and_counted_in_many_tasks(spark):
+    from colcensus.operators.words import word_count
+    from colcensus.sources.uploads import LINE_PARTS, text_lines
+
+    u, l = make_tables(spark, [(1, "a.txt"), (2, "b.txt")], [(1 + (k % 9 == 0), k, f"w{k % 7} x") for k in range(900)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = word_count(text_lines(u, l))
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(upload_id" in plan and "_part" in plan
+        assert any("hashpartitioning(upload_id" in x and "word" in x for x in plan.splitlines())
+        assert sum(r[-1] for r in counts.collect()) == 1800
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert LINE_PARTS > 1

@@ -148,7 +148,8 @@ def fit_texts(toxic: list[str], ordinary: list[str]) -> Model:
     comparer = Comparer(*dictionaries)
     x = np.array([comparer.features(t.decode()) for t in [*toxic[1::2], *ordinary[1::2]]])
     y = np.repeat([1.0, 0.0], [len(toxic[1::2]), len(ordinary[1::2])])
-    centre, spread = x.mean(0), x.std(0) + 1e-9
+    centre, spread = x.mean(0), x.std(0)
+    spread[spread < 1e-6] = 1  # a feature that never varied tells nothing about texts where it does
     z = np.column_stack([(x - centre) / spread, np.ones(len(x))])
     weights = np.zeros(z.shape[1])
     for _ in range(30):  # Newton's method; the penalty keeps every step defined

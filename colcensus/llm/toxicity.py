@@ -191,6 +191,6 @@ def score(text: Column, model: Model) -> Column:
                 continue
             x = np.array([comparer.features(t.as_py() or "") for t in batch]).reshape(-1, len(model.centre))
             z = (x - np.array(model.centre)) / np.array(model.spread)
-            yield pa.array(_sigmoid(z @ np.array(model.weights[:-1]) + model.weights[-1]))
+            yield pa.array(_sigmoid((z * np.array(model.weights[:-1])).sum(axis=1) + model.weights[-1]))
 
     return F.arrow_udf(run, "double")(text)

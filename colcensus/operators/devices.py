@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from colcensus.functions.fields import field, is_missing, is_real_handle, split_fields
 from colcensus.operators.missing import floored_percentage, missing_count, present_count
 from colcensus.operators.profiling import distinct_with_null
+from colcensus.session import materialise
 from colcensus.sources.uploads import DEVICE_COLUMNS
 
 REPORT_COLUMNS = ("total_records", "num_uniq_handles", "num_unique_deviceid",
@@ -184,7 +185,9 @@ def device_identity_clusters(rows: DataFrame) -> DataFrame:
 
     real = rows.where(is_real_handle("handle")).select("handle", "device_id")
     linked = real.where(F.col("device_id").isNotNull())
-    anchors = linked.groupBy("device_id").agg(F.min("handle").alias("anchor"))
+    # Aggregates are written before they are joined, so that the join of a very
+    # common device or a giant cluster can be split over tasks.
+    anchors = materialise(linked.groupBy("device_id").agg(F.min("handle").alias("anchor")), "device_anchors")
     edges = linked.join(anchors, "device_id").select(
         F.col("handle").alias("src"), F.col("anchor").alias("dst")) \
         .where(F.col("src") != F.col("dst")).distinct()
@@ -193,7 +196,7 @@ def device_identity_clusters(rows: DataFrame) -> DataFrame:
     n_handles = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_handles"))
     n_devices = anchors.join(labels.withColumnRenamed("node", "anchor"), "anchor") \
         .groupBy("label").agg(F.count(F.lit(1)).alias("n_devices"))
-    sized = n_handles.join(n_devices, "label", "left")
+    sized = materialise(n_handles.join(n_devices, "label", "left"), "cluster_sizes")
     return labels.join(sized, "label").select(
         F.col("node").alias("handle"),
         F.col("label").alias("cluster_id"),

@@ -174,7 +174,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     long = texts.where(F.col("n_bytes") >= LENGTH)
     found = long.select(*identity, F.explode(F.arrow_udf(_anchors, ANCHORS)("text")).alias("x")).select(*identity, "x.*")
     twice = materialise(found.groupBy("gram").count().where("count > 1").select("gram"), "repeated_grams")
-    places = materialise(found.join(twice, "gram").groupBy(*identity, "place", "gram", "around")
+    # Joined on the inverted gram: the grouping can't take over the join's partitions, so a very common gram is split.
+    inverted = twice.select(F.bitwise_not("gram").alias("inverted"))
+    places = materialise(found.join(inverted, F.bitwise_not("gram") == F.col("inverted"), "left_semi")
+                         .groupBy(*identity, "place", "gram", "around")
                          .agg(F.count(F.lit(1)).alias("copies")), "repeated_places")
 
     kinds = materialise(places.groupBy("gram", "around").agg(

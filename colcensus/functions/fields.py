@@ -64,6 +64,15 @@ def is_real_handle(value, sentinel: str = MISSING_MARKER) -> Column:
     return ~is_missing(value, sentinel, "contains")
 
 
+def hour_of(name: str) -> Column:
+    """The full hour of a zone-free timestamp column, whatever the session's time zone.
+
+    ``date_trunc`` would read the value in that zone, where two hours can be one.
+    """
+    into_hour = F.expr(f"make_dt_interval(0, 0, minute(`{name}`), extract(SECOND FROM `{name}`))")
+    return (F.col(name).cast("timestamp_ntz") - into_hour).alias("hour")
+
+
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds as a double, NULL when either side is NULL."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)

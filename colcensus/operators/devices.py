@@ -170,6 +170,22 @@ def present_handle_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~is_missing("handle"))
 
 
+def recover_missing_handles(rows: DataFrame) -> DataFrame:
+    """All rows; where a handle is missing and the device has exactly one real handle elsewhere, that one.
+
+    ``recovered`` marks the repaired rows. Devices with several real handles are
+    never guessed. The one row for each device is written before it is joined, so that the
+    rows of a very common device can be split over tasks.
+    """
+    known = rows.where(is_real_handle("handle") & F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.min("handle").alias("only"), F.max("handle").alias("last")).where("only = last").select("device_id", "only")
+    known = materialise(known, "known_handles")
+    recovered = ~is_real_handle("handle") & F.col("only").isNotNull()
+    return rows.join(known, "device_id", "left").withColumn("recovered", recovered).select(
+        *(F.when(F.col("recovered"), F.col("only")).otherwise(F.col(c)).alias(c) if c == "handle" else c for c in rows.columns),
+        "recovered")
+
+
 def device_identity_clusters(rows: DataFrame) -> DataFrame:
     """Real handles grouped into clusters linked directly or via shared device ids.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colcensus.functions.fields import seconds_between
+from colcensus.functions.fields import hour_of, seconds_between
 
 RECORD_FIELDS = ("current", "total", "status", "start_time", "result")
 
@@ -197,7 +197,7 @@ def worker_load(task_events: DataFrame) -> DataFrame:
     ev = task_events.distinct().where(
         F.col("event_type").isin("task-started", "task-succeeded", "task-failed"))
     t = F.col("event_type")
-    return ev.groupBy("hostname", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return ev.groupBy("hostname", hour_of("ts")).agg(
         F.count_if(t == "task-started").alias("n_started"),
         F.count_if(t == "task-succeeded").alias("n_succeeded"),
         F.count_if(t == "task-failed").alias("n_failed"),
@@ -233,16 +233,12 @@ def task_event_dedup(task_events: DataFrame) -> DataFrame:
 
 def queue_wait_stats(durations: DataFrame) -> DataFrame:
     """Daily nearest-rank queue-wait percentiles per task name."""
-    from colcensus.operators.profiling import exact_percentile
-
-    d = durations.where(F.col("sent_at").isNotNull() & F.col("wait_s").isNotNull())
-    return d.groupBy(F.to_date("sent_at").alias("day"), "task_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        exact_percentile("wait_s", 0.5).alias("p50_s"),
-        exact_percentile("wait_s", 0.9).alias("p90_s"),
-        exact_percentile("wait_s", 0.99).alias("p99_s"),
-        F.max("wait_s").alias("max_s"),
-    )
+    from colcensus.operators.profiling import exact_percentiles
+
+    waits = durations.where(F.col("sent_at").isNotNull() & F.col("wait_s").isNotNull()).select(
+        F.to_date("sent_at").alias("day"), "task_name", "wait_s")
+    return exact_percentiles(waits, ["day", "task_name"], "wait_s", {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}) \
+        .select("day", "task_name", "n", "p50_s", "p90_s", "p99_s", F.col("greatest").alias("max_s"))
 
 
 def orphan_jobs(record_writes: DataFrame, task_events: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from colcensus.session import materialise
+
 
 def record_count(df: DataFrame) -> DataFrame:
     """One row: ``total_records``."""
@@ -131,6 +133,33 @@ def dedup_rows(df: DataFrame, count_col: str = "occurrences") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def exact_percentile(col: str, q: float) -> Column:
-    """Nearest-rank percentile: the value at rank ``ceil(q * n)`` in ascending order."""
-    return F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{col}`)")
+def exact_percentiles(df: DataFrame, by: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Nearest-rank percentiles per group: the value at rank ``ceil(q * n)`` in ascending order.
+
+    Returns ``*by, n, greatest`` and one column for each entry of ``quantiles``.
+    Distinct values are counted first, and each belongs to a span of whole units.
+    Running totals over the spans show which one holds a rank, and only that
+    span's values are ranked: no task sorts or holds all values of a group.
+    """
+    span = F.floor(value).alias("span")
+    counts = materialise(df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c")).select("*", span), "value_counts")
+    ordered = Window.partitionBy(*by).orderBy("span")
+    spans = counts.groupBy(*by, "span").agg(F.sum("c").alias("c"), F.max(value).alias("top")).select(
+        *by, "span", "c", F.sum("c").over(ordered).alias("upto"),
+        F.sum("c").over(Window.partitionBy(*by)).alias("n"), F.max("top").over(Window.partitionBy(*by)).alias("greatest"))
+    # The decimal keeps q * n exact, so that 0.9 of 10 is 9.
+    ranks = F.array(*(F.struct(F.lit(name).alias("name"), F.ceil(F.lit(str(q)).cast("decimal(9,8)") * F.col("n"))
+                               .cast("long").alias("rank")) for name, q in quantiles.items()))
+    holds = F.filter(ranks, lambda r: (r["rank"] > F.col("upto") - F.col("c")) & (r["rank"] <= F.col("upto")))
+    wanted = spans.select(*(F.col(b).alias(f"_{b}") for b in by), F.col("span").alias("_span"), "n", "greatest",
+                          (F.col("upto") - F.col("c")).alias("before"), holds.alias("wanted")).where(F.size("wanted") > 0)
+    same = F.col("span") == F.col("_span")
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_{b}"))
+    inside = counts.join(wanted, same).withColumn(
+        "upto", F.col("before") + F.sum("c").over(Window.partitionBy(*by, "span").orderBy(value)))
+    found = inside.select(*by, "n", "greatest", F.col(value).alias("value"), "upto", "c", F.explode("wanted").alias("w")).where(
+        "w.rank > upto - c AND w.rank <= upto")
+    return found.groupBy(*by).agg(
+        F.max("n").alias("n"), F.max("greatest").alias("greatest"),
+        *(F.max(F.when(F.col("w.name") == name, F.col("value"))).alias(name) for name in quantiles))

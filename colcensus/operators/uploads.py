@@ -499,3 +499,30 @@ def column_types(tagged: DataFrame, headers: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return joined.withColumn("inferred_type", inferred)
+
+
+def column_summary(uploads: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Most frequent value of each upload column, and count, range, mean and spread of its numbers.
+
+    Uploads and failures follow :func:`profile_uploads`. A number is an optional
+    sign, digits, and optionally a point with more digits. Of equally frequent
+    values the least counts. Values are counted before any is compared, so that a
+    large upload or a very common value is spread over tasks.
+    """
+    data = delimited_lines(uploads, lines, headers).where("is_data")
+    cells = data.select("upload_id", F.posexplode(F.slice(split_fields("value"), 1, F.col("width"))).alias("pos", "value"))
+    number = F.when(F.col("value").rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), F.col("value").try_cast("double"))
+    numbers = cells.withColumn("x", number).groupBy("upload_id", "pos").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count("x").alias("n_numbers"), F.min("x").alias("min_number"),
+        F.max("x").alias("max_number"), F.avg("x").alias("mean_number"), F.stddev_samp("x").alias("stddev_number"))
+    tops = cells.groupBy("upload_id", "pos", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("upload_id", "pos").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "value")).alias("top"))
+    per_upload = Window.partitionBy("upload_id")
+    found = header_columns(headers).join(numbers, ["upload_id", "pos"], "left").join(tops, ["upload_id", "pos"], "left")
+    lines_there = F.coalesce("n_lines", F.lit(0))
+    whole = found.withColumn("short", F.max(lines_there).over(per_upload) != F.min(lines_there).over(per_upload)).where("NOT short")
+    return whole.select(
+        "upload_id", "pos", F.col("name").alias("column_name"), F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.less"), F.lit(0)).cast("long").alias("top_count"),
+        F.coalesce("n_numbers", F.lit(0)).cast("long").alias("n_numbers"),
+        "min_number", "max_number", "mean_number", "stddev_number")

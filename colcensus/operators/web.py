@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colcensus.functions.fields import seconds_between
+from colcensus.functions.fields import hour_of, seconds_between
 from colcensus.functions.urls import (
     SIGN_ROUTE,
     SUBMIT_ROUTES,
@@ -33,7 +33,7 @@ def route_request_counts(requests: DataFrame) -> DataFrame:
     """Hourly requests, server and client errors and mean latency per (method, route)."""
     s = F.col("status_code")
     return with_route(requests).groupBy(
-        F.date_trunc("hour", "received_at").alias("hour"), "method", "route").agg(
+        hour_of("received_at"), "method", "route").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(s >= 500).alias("n_error"),
         F.count_if((s >= 400) & (s <= 499)).alias("n_client_error"),

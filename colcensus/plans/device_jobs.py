@@ -140,6 +140,11 @@ def shared_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.shared_device_ids(_rows(spark, data_dir))
 
 
+def recover_missing_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device table with missing handles filled in where the device shows exactly one."""
+    return D.recover_missing_handles(read_table(spark, data_dir, "device_rows"))
+
+
 def device_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real handles grouped into clusters linked through shared device ids."""
     return D.device_identity_clusters(_rows(spark, data_dir))

@@ -8,6 +8,7 @@ are computed and written by Spark; only yes/no facts reach the driver.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from colcensus.functions.urls import same_object_url
 from colcensus.operators import devices as D
+from colcensus.operators import jobs as J
 from colcensus.operators import uploads as U
 from colcensus.operators import words as W
 from colcensus.plans.outputs import run_folder
 from colcensus.sinks.record_store import JobRecordStore
 from colcensus.sinks.render import report_json
+from colcensus.sources.files import read_uploaded_files
 from colcensus.sources.tables import read_table
 from colcensus.sources.uploads import clean_lines, device_upload_lines
 
@@ -73,6 +76,46 @@ def run_statistics_job(spark: SparkSession, data_dir: str, url: str = DEFAULT_UR
     return store.read(job_id)
 
 
+def run_file_statistics_job(spark: SparkSession, path: str, job_id: str = None, records_path: str = None) -> DataFrame:
+    """Profile the delimited file at ``path``, whatever its name, and record progress.
+
+    Any error - no such file, no lines, a data line shorter than the header -
+    ends as ``Failed`` in the returned record.
+    """
+    job_id = job_id or default_job_id("statistics", path)
+    store = _store(spark, records_path, "file_statistics_job", STATISTICS_INDEX)
+    store.create(job_id, "Spark job pending")
+    store.update(job_id, current=1, status="Started", result="")
+    try:
+        uploads, lines = read_uploaded_files(spark, path)
+        as_delimited = uploads.withColumn("object_name", F.lit("file.csv"))
+        done = store.update_with_result(job_id, 100, "Finished", U.profile_result_json(U.profile_uploads(as_delimited, lines)))
+    except Exception as error:
+        logging.getLogger(__name__).warning("job %s failed: %s", job_id, error)
+        done = False
+    if not done:
+        store.update(job_id, current=0, status="Failed", result="")
+    return store.read(job_id)
+
+
+def job_status_lookup(spark: SparkSession, data_dir: str, job_id: str = None, records_path: str = None) -> DataFrame:
+    """The status answer for one job id; by default that of the job written last.
+
+    ``records_path`` names the store of jobs run by this library, whose records
+    count like those of the table. An unknown id gives no row.
+    """
+    writes = read_table(spark, data_dir, "record_writes")
+    if job_id is None:
+        last = writes.agg(F.max(F.struct("written_at", "job_id")).alias("last")).first()["last"]
+        job_id = last and last["job_id"]
+    own = writes.where(F.col("job_id") == F.lit(job_id))
+    if records_path is not None:
+        stored = JobRecordStore(spark, records_path, *STATISTICS_INDEX).writes().where(F.col("job_id") == F.lit(job_id))
+        own = own.unionByName(stored, allowMissingColumns=True)
+    events = read_table(spark, data_dir, "task_events").where(F.col("task_id") == F.lit(job_id))
+    return J.status_report(J.job_documents(own), J.task_run_state(events))
+
+
 def run_wordcount_job(spark: SparkSession, data_dir: str, url: str = DEFAULT_URL,
                       job_id: str = None, records_path: str = None) -> DataFrame:
     """Count the words of one upload and record them; an unknown URL stays at current 1."""

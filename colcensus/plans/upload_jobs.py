@@ -82,6 +82,13 @@ def approx_upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.approx_upload_profile(uploads, lines, headers=headers)
 
 
+def upload_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload column's most frequent value, and what its numbers look like."""
+    uploads, lines = _tables(spark, data_dir)
+    headers = materialised_headers(spark, uploads, lines, run_folder(spark, "upload_column_summary"))
+    return U.column_summary(uploads, lines, headers)
+
+
 def profile_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's published profile JSON, also stored in the result store under its id."""
     uploads, lines = _tables(spark, data_dir)

@@ -67,11 +67,15 @@ def word_count_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``word: count`` lines per text upload, written as text with one folder per upload."""
-    lines = W.format_counts(W.word_count(_text_lines(spark, data_dir)))
-    out = f"{run_folder(spark, 'word_count_lines')}/lines"
-    write_text_per_group(lines, out, "upload_id")
-    return spark.read.text(out).select(F.col("upload_id").cast("long"), F.col("value").alias("line"))
+    """``word: count`` lines per text upload, also written as text with one folder per upload.
+
+    The returned rows are not read back from the text, where a carriage return
+    inside a token would end a line.
+    """
+    out = run_folder(spark, "word_count_lines")
+    lines = write_and_reload(spark, W.format_counts(W.word_count(_text_lines(spark, data_dir))), f"{out}/table")
+    write_text_per_group(lines, f"{out}/lines", "upload_id")
+    return lines
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

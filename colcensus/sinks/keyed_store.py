@@ -39,13 +39,14 @@ class KeyedStore:
     def write(self, df: DataFrame, batch_id=None, generation: str = None) -> str:
         """Store ``df``'s rows, replacing earlier rows with the same key. Returns the generation.
 
+        ``df`` holds each key once.
+
         Stores fed by a stream use batch generations only (``batch_id`` or a
         ``generation`` from :func:`batch_generation`); other stores use the
         default time-ordered generations.
         """
         gen = generation or _generation(batch_id)
-        deduped = df.dropDuplicates(self.key)
-        deduped.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(
+        df.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(
             f"{self.path}/gen={gen}")
         return gen
 

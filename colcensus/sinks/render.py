@@ -31,5 +31,8 @@ def format_counts(df: DataFrame, key: str = "word", value: str = "cnt", keep=())
 
 
 def write_text_per_group(df: DataFrame, path: str, group: str, line: str = "line") -> None:
-    """Write ``line`` as plain text, one folder ``{group}=<value>`` per group."""
-    df.select(group, line).write.mode("overwrite").partitionBy(group).text(path)
+    """Write ``line`` as plain text, one folder ``{group}=<value>`` per group.
+
+    Rows are dealt by ranges of group and line: a small group gets one file, a large one several.
+    """
+    df.select(group, line).repartitionByRange(group, line).write.mode("overwrite").partitionBy(group).text(path)

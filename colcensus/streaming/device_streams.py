@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.functions.fields import is_missing
+from colcensus.functions.fields import hour_of, is_missing
 from colcensus.sinks.keyed_store import KeyedStore
 from colcensus.streaming.runner import keyed_sink, parquet_stream, run_until_caught_up
 
@@ -30,7 +30,7 @@ def stream_missing_handle_rate(spark: SparkSession, rows_source: str, out_dir: s
                                max_files_per_trigger: int = 1) -> DataFrame:
     """Hourly rows and rows missing a handle; late rows count in their own hour."""
     rows = parquet_stream(spark, rows_source, max_files_per_trigger)
-    hourly = rows.groupBy(F.date_trunc("hour", "ingested_at").alias("hour")).agg(
+    hourly = rows.groupBy(hour_of("ingested_at")).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(is_missing("handle")).alias("n_missing"))
     store = KeyedStore(spark, f"{out_dir}/hourly", "hour")

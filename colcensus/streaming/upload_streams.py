@@ -107,9 +107,8 @@ def incremental_upload_profiles(spark: SparkSession, uploads_source: str, lines:
     ledger does not yet hold (an upload's lines are complete when it arrives),
     then writes their profile rows and their ledger entries - ``profiled`` or the
     failure reason - under the batch's generation. A batch re-run after a stop
-    rewrites the same generation, so nothing is lost or repeated. The batch's
-    upload ids (as many as one trigger admits) are pushed into the lines scan as
-    a filter, so Parquet statistics skip the row groups of other uploads.
+    rewrites the same generation, so nothing is lost or repeated. Only the
+    lines of the batch's uploads are kept, by a semi-join.
     """
     arrivals = parquet_stream(spark, uploads_source, max_files_per_trigger)
     profiles = KeyedStore(spark, f"{out_dir}/profiles", ["upload_id", "pos"])
@@ -120,11 +119,10 @@ def incremental_upload_profiles(spark: SparkSession, uploads_source: str, lines:
         if ledger.has_data():
             new = new.join(ledger.read_all().select("upload_id"), "upload_id", "left_anti")
         new = new.persist()
-        ids = [r.upload_id for r in new.select("upload_id").distinct().collect()]
-        batch_lines = lines.where(F.col("upload_id").isin(ids))
+        batch_lines = lines.join(new.select("upload_id").distinct(), "upload_id", "left_semi")
         status = U.profile_with_status(new, batch_lines).persist()
         try:
-            if not ids:
+            if new.isEmpty():
                 return
             prof, fails = U.split_profile(status, new)
             profiles.write(prof, batch_id=batch_id)

@@ -179,6 +179,21 @@ def test_personal_data_is_found_and_redacted(spark):
     assert texts[1] is None and texts[4] == "1" * 5000
 
 
+def test_personal_data_without_a_checked_format_is_redacted(spark):
+    # Invented numbers and addresses.
+    texts = {"Ask for Ann at (555) 123-4567 today.": "Ask for Ann at [PHONE] today.",
+             "In 2015 555-123-4567 was hers": "In 2015 [PHONE] was hers",
+             "his number, 078-05-1120, is old": "his number, [ID], is old",
+             "please call 5551234567 now": "please call [PHONE] now",
+             "write to ann (at) mail.example soon": "write to [EMAIL] soon",
+             "from 2015-01-12 to 2016-11-30": None, "order 5551234567 came": None, "it costs 120 000 000 a year": None,
+             "card 4111111111111112": None, "10.0.0.256": None}
+    documents = table(spark, [*texts, *(prose(k) for k in range(40))])
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents, personal_data.fit(documents)).collect()}
+    assert [clean[k] for k in range(len(texts))] == [after or before for before, after in texts.items()]
+    assert all(clean[len(texts) + k] == prose(k) for k in range(40))
+
+
 def test_toxicity_on_texts_it_was_not_fitted_on(spark):
     # "grobble" and "snarkwit" stand for insults.
     def text(k, bad):

@@ -146,10 +146,20 @@ def test_fingerprints_and_search_by_radius(spark):
 
     stored = [(0, 0), (7, 0), (1, 3), (-1, 0), (15, 0), (1 << 62, 1 << 40)]
     prints = spark.createDataFrame(stored, "high bigint, low bigint")
-    found = fingerprints.within(prints.limit(1), prints).collect()
+    found = fingerprints.within(prints.limit(1), prints, radius=3).collect()
     assert {(r.other_high, r.other_low): r.distance for r in found} == {(0, 0): 0, (7, 0): 3, (1, 3): 3, (1 << 62, 1 << 40): 2}
 
 
+def test_search_finds_copies_with_one_changed_word(spark):
+    texts = [prose(k, 200) for k in range(20)]
+    copies = [" ".join([*t.split()[:90], "changed", *t.split()[91:]]) for t in texts]
+    own, changed = (fingerprints.fingerprints(table(spark, x), "doc_id").toDF("doc_id", "high", "low") for x in (texts, copies))
+    found = fingerprints.within(own, changed).join(own, ["high", "low"]).join(
+        changed.toDF("copy_id", "other_high", "other_low"), ["other_high", "other_low"]).collect()
+    assert all(r.doc_id == r.copy_id for r in found)
+    assert len(found) >= 19
+
+
 def test_next_documents_wrap_around(spark):
     documents = spark.createDataFrame([(i, str(i)) for i in (5, -9_000_000, 7, 10 ** 12, 6)] + [(None, "none")], "doc_id bigint, text string")
     rows = {r.text: r.next_text for r in fingerprints.with_next(documents).collect()}

@@ -173,6 +173,16 @@ def test_license_phrases(spark):
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows[:5]] == [
         (11, 3, 0, 8, "cc-by-nc,mit"), (8, 1, 3, 3, "apache-2"), (0, 0, None, None, ""), (0, 0, None, None, ""), (2, 0, None, None, "")]
     assert rows[6].labels == ""
+    assert (rows[5].n_base, rows[5].labels) == (0, "gpl-3")
+
+
+def test_license_phrases_with_changed_words(spark):
+    texts = ["the GNU General Public License as published by the Free Software Foundation, either version 3",
+             "GNU General Public Licence, version 2", "GNU General Public License", "the terms of the public license",
+             "Permission is hereby given, free of charge, to any person obtaining a copy of this software",
+             "redistribution and any use in source and binary forms, with or without changes, are permitted"]
+    rows = sorted(license_scan.scan(table(spark, texts)).collect())
+    assert [r.labels for r in rows] == ["gpl-3", "gpl-2", "", "", "mit", "bsd"]
 
 
 def test_personal_data_is_found_and_redacted(spark):

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.llm import (
-    decontamination, fingerprints, license_scan, near_duplicates, personal_data, repeated_passages,
-    sentencepiece_codec, sharding, token_counts, toxicity,
+    alignment, decontamination, fingerprints, license_scan, merkle, near_duplicates, personal_data, quality,
+    repeated_passages, sentencepiece_codec, sharding, token_counts, toxicity,
 )
 from colcensus.session import materialise, work_dir
 from colcensus.sources.tables import read_table
@@ -137,3 +137,41 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(f"n_{k}" for k in personal_data.KINDS), F.sha2(personal_data.as_text(F.col("checked")), 256).alias("base_sha256"),
         personal_data.as_text(F.array_sort(F.concat("checked", "added"))).alias("spans"))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest every document into one tree per language and one root, and prove that tampering shows.
+
+    Where 7 divides the checksum of the id, the document's ``n_chars`` is read as
+    one too high; ``folded_root`` is what its proof then leads to.
+    """
+    def digest(n_chars: F.Column) -> F.Column:
+        return merkle.record_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("digest"),
+        F.when(tampered, digest(F.col("n_chars").cast("long") + 1)).alias("changed"))
+    folded = merkle.fold(F.coalesce("changed", "digest"), F.col("witness"))
+    return merkle.manifest(leaves, "lang", "doc_id").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(merkle.siblings(F.col("witness")), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a third of all rows is ``held_out`` from the labels and can measure how well that works."""
+    kept = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.fit(documents, read_table(spark, data_dir, "labels").where(~kept))
+    scored = documents.select("doc_id", F.coalesce(kept, F.lit(False)).alias("held_out"),
+                              quality.score(F.col("text"), quality.share_model(spark.sparkContext, model)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the byte-level and the piece vocabulary over all documents, to see where one could take over from the other."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    model = sentencepiece_codec.read_model(_tokenizer_file("piece_bpe_32k.model"))
+    return alignment.align(read_table(spark, data_dir, "documents"), byte_level, model).documents

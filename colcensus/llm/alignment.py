@@ -52,7 +52,7 @@ B_BITS, ROW_BITS, WORD_BITS = 20, 23, 32
 MERGED_BYTES, RUN_TEXT_BYTES = 32_000_000, 8_000_000
 #: A longer text is cut between words, and encoded piece by piece.
 PIECE_CHARS = 1_000_000
-REMEMBERED_WORDS, WORDS_AT_ONCE = 1_000_000, 500
+REMEMBERED_WORDS, WORDS_AT_ONCE = 500_000, 500
 SPACE = "▁"
 BORDER = re.compile(r" (?<=\S )(?=\S)")
 STATS = ["n_a", "n_b", "n_groups", "n_links"]

@@ -15,8 +15,9 @@ sentences but the last) and of its answer (the last), and four fifths of the who
 
 Letters A-Z count as lower case, other ASCII characters but digits separate
 words. Items of fewer than five words can't be told from ordinary text and match
-nothing; so do NULL and empty texts. Items are read in blocks of bounded size,
-each of which is compared with all documents.
+nothing; so do NULL and empty texts. Items are read in parts of bounded size,
+each of which is compared with all documents. How rare a term is and how long
+items are is counted over all of them, so scores don't depend on the parts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 
 from colcensus.functions.udf_support import ship_by_value
 from colcensus.llm.text import chunks, large_text, take_ranges
+from colcensus.session import materialise
 
 ship_by_value(__name__)
 
@@ -57,17 +60,25 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_KEPT).split()
 
 
+@dataclass(frozen=True)
+class Spread:
+    """Over all items that can match: their number, mean length in words, and how many have a term."""
+
+    items: int
+    mean: float
+    of: dict[bytes, int]
+
+
 class ItemIndex:
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], spread: Spread):
         split = [(i, words_of(t), len(words_of(" ".join(re.split(r"(?<=[.?!])\s+", t.strip())[:-1])))) for i, t in items]
         self.items = [(i, w, q) for i, w, q in split if len(w) >= RUN]
         self.terms = {t: k for k, t in enumerate(dict.fromkeys(w for _, ws, _ in self.items for w in ws), 1)}
-        n, mean = len(self.items), sum(len(w) for _, w, _ in self.items) / max(1, len(self.items))
-        spread = Counter(t for _, w, _ in self.items for t in set(w))
+        n, mean, having = spread.items, spread.mean, spread.of
         entries = []
         for k, (_, words, _) in enumerate(self.items):
             counts = Counter(words)
-            weight = {t: math.log(1 + (n - spread[t] + .5) / (spread[t] + .5)) * c * (K1 + 1)
+            weight = {t: math.log(1 + (n - having[t] + .5) / (having[t] + .5)) * c * (K1 + 1)
                       / (c + K1 * (1 - B + B * len(words) / mean)) for t, c in counts.items()}
             own = min(sum(weight[t] for t in set(words[a:a + STEP])) for a in range(max(1, len(words) - STEP + 1)))
             entries += [(self.terms[t], k, w / own) for t, w in weight.items()]
@@ -168,9 +179,9 @@ class ItemIndex:
         return [sorted(f.values(), key=lambda x: x["item_id"]) for f in found]
 
 
-def _search(text: Column, items: list[tuple[int, str]]) -> Column:
+def _search(text: Column, items: list[tuple[int, str]], spread: Spread) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = ItemIndex(items)
+        index = ItemIndex(items, spread)
         for batch in batches:
             texts = large_text(batch)
             yield pa.array([f for a, b in chunks(texts) for f in index.search(texts[a:b].to_pylist())], FOUND_TYPE)
@@ -178,13 +189,24 @@ def _search(text: Column, items: list[tuple[int, str]]) -> Column:
     return F.arrow_udf(run, FOUND)(text)
 
 
+def _words(texts: pa.Array) -> pa.Array:
+    return pa.array([words_of(t) for t in texts.to_pylist()], pa.list_(pa.binary()))
+
+
 def find_items(text: Column, benchmark: DataFrame) -> Column:
     """The items of ``benchmark`` (``item_id, text``) that each whole text holds, with score and overlap."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-chars // INDEX_CHARS)
+    items = materialise(items.withColumn("words", F.arrow_udf(_words, "array<binary>")("text")).where(F.size("words") >= RUN), "benchmark_items")
+    n, mean, chars = items.agg(F.count(F.lit(1)), F.avg(F.size("words")), F.sum(F.length("text"))).first()
+    if not n:
+        return F.array().cast(FOUND)
+    parts = -(-chars // INDEX_CHARS)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    terms = items.select(part.alias("part"), F.explode(F.array_distinct("words")).alias("term"))
+    having = materialise(terms.groupBy("term").count(), "benchmark_terms")
     columns = []
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        columns.append(_search(text, [(r.item_id, r.text) for r in rows]))
-    return F.concat(*columns) if columns else F.array().cast(FOUND)
+    for k in range(parts):
+        rows = items.where(part == k).select("item_id", "text").orderBy("item_id", "text").collect()
+        own = having.join(terms.where(F.col("part") == k), "term", "left_semi").collect()
+        columns.append(_search(text, [(r.item_id, r.text) for r in rows], Spread(n, mean, {bytes(r.term): r["count"] for r in own})))
+    return F.concat(*columns)

@@ -39,7 +39,11 @@ BASE_BYTES, END_BYTES = 32_768, 600
 
 @dataclass(frozen=True)
 class Sampling:
-    """Bounds of the labelled sample, taken by the hash of the document id."""
+    """Bounds of the labelled sample, taken by the hash of the document id.
+
+    Of sampled texts with the same first or last six words only one is used, and
+    the ordinary dictionary is trained on at most 100,000 of their windows.
+    """
 
     toxic: int = 2400
     ordinary: int = 4800

@@ -82,7 +82,7 @@ def test_shards_are_near_equal_and_places_have_no_gaps(spark, tmp_path):
     assert moved < 0.25 * sum(b for _, b, _ in sizes)
 
 
-def test_benchmark_items_are_found_whole_and_slightly_changed(spark):
+def test_benchmark_items_are_found_whole_and_slightly_changed(spark, monkeypatch):
     items = [(k, prose(k, 45) + ". " + prose(k + 500, 8) + ".") for k in range(30)] + [(99, "too short"), (None, "x"), (98, None)]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     changed = items[7][1].split()
@@ -91,9 +91,15 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark):
     found = table(spark, texts).withColumn("hits", decontamination.find_items(F.col("text"), benchmark)).collect()
     assert [[h.item_id for h in r.hits] for r in found] == [[3], [7], [], [], [], []]
     assert table(spark, texts).select(decontamination.find_items(F.col("text"), benchmark.limit(0))).count() == 6
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", 2000)  # several parts must give the same scores
+    again = table(spark, texts).withColumn("hits", decontamination.find_items(F.col("text"), benchmark)).collect()
+    assert [[(h.item_id, round(h.score, 9)) for h in r.hits] for r in again] == [
+        [(h.item_id, round(h.score, 9)) for h in r.hits] for r in found]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 4])  # small blocks leave much to be compared between them
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
     r, texts = random.Random(5), [None, "", "one", "one", "One  two", "one\ttwo"]
     for group in range(6):
         base = prose(group, 80).split()
@@ -120,6 +126,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert ids.count(None) == 2
 
 
+def test_near_duplicates_whose_ids_repeat_with_other_texts(spark):
+    rows = spark.createDataFrame([(1, prose(1)), (2, prose(1)), (2, prose(2)), (2, prose(2)), (None, prose(1)), (3, prose(3))], "doc_id bigint, text string")
+    assert sorted(r.component_id for r in near_duplicates.near_duplicates(rows).collect()) == [1, 1, 1, 2, 2, 3]
+    kept = sorted(((r.doc_id, r.text) for r in near_duplicates.keep_one(rows).collect()), key=str)
+    assert kept == sorted([(1, prose(1)), (2, prose(2)), (None, prose(1)), (3, prose(3))], key=str)
+
+
 def test_repeated_strings_go_and_the_rest_stays(spark):
     r = random.Random(3)
     shared = [prose(k, 60) for k in range(3)]

@@ -40,6 +40,7 @@ ship_by_value(__name__)
 PERMUTATIONS, ROWS = 60, 4
 #: Documents and shingles in a block of a cluster.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 500_000
+SKETCHED_BYTES = 500_000
 SKETCH = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,bands:array<bigint>>"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -110,7 +111,9 @@ def sketch(sets: list[np.ndarray]) -> pa.Array:
 def _sketches(words: int):
     def run(texts: pa.Array) -> pa.Array:
         texts = large_text(texts)
-        return sketch(shingle_sets(texts, words))
+        # A few texts at a time: every permutation passes over all their shingles.
+        parts = [sketch(shingle_sets(large_text(texts[a:b]), words)) for a, b in chunks(texts, SKETCHED_BYTES)]
+        return pa.concat_arrays(parts) if parts else sketch([])
 
     return F.arrow_udf(run, SKETCH)
 

@@ -9,7 +9,7 @@ derived from the queue's events the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colcensus.functions.fields import hour_of, seconds_between
@@ -30,6 +30,8 @@ EVENT_STATES = (
 FINAL_EVENTS = ("task-succeeded", "task-failed", "task-revoked")
 FINISHED_STATUSES = ("Finished", "Spark job finished...", "Failed")
 OPEN_STATES = ("PENDING", "RECEIVED", "STARTED", "RETRY")
+#: Parts that the polls of one job are dealt to.
+POLL_PARTS = 16
 
 # Record statuses worded differently by the two job kinds, mapped to one scale.
 STATUS_PHASES = (
@@ -92,10 +94,13 @@ def task_run_state(task_events: DataFrame) -> DataFrame:
     """
     best = task_events.groupBy("task_id").agg(_deciding_event().alias("e"))
     state = _event_state("e.event_type")
-    info = (F.when(state.isin("FAILURE", "RETRY"), F.col("e.exception"))
-            .when(state == "SUCCESS", F.col("e.result")))
     return best.select("task_id", F.col("e.task_name").alias("task_name"), state.alias("state"),
-                       info.alias("info"), F.col("e.ts").alias("state_at"))
+                       _event_info(state).alias("info"), F.col("e.ts").alias("state_at"))
+
+
+def _event_info(state: F.Column) -> F.Column:
+    return (F.when(state.isin("FAILURE", "RETRY"), F.col("e.exception"))
+            .when(state == "SUCCESS", F.col("e.result")))
 
 
 def status_report(documents: DataFrame, states: DataFrame) -> DataFrame:
@@ -106,17 +111,68 @@ def status_report(documents: DataFrame, states: DataFrame) -> DataFrame:
     """
     d = documents.select("job_id", *RECORD_FIELDS)
     s = states.select(F.col("task_id").alias("job_id"), "state", "info")
-    j = d.join(s, "job_id", "full")
+    return d.join(s, "job_id", "full").select("job_id", *_status_answer(RECORD_FIELDS))
+
+
+def _status_answer(fields) -> list:
+    """What a client is told, from a record's ``fields`` and the queue's ``state`` and ``info``."""
     failed = F.col("state") == "FAILURE"
-    return j.select(
-        "job_id",
-        F.coalesce("state", F.lit("PENDING")).alias("state"),
-        F.when(failed, F.lit(1)).otherwise(F.col("current")).cast("int").alias("current"),
-        F.when(failed, F.lit(1)).otherwise(F.col("total")).cast("int").alias("total"),
-        F.when(failed, F.col("info")).otherwise(F.col("status")).alias("status"),
-        F.when(failed, F.lit(None)).otherwise(F.col("start_time")).alias("start_time"),
-        F.when(failed, F.lit(None)).otherwise(F.col("result")).alias("result"),
-    )
+    on_failure = {"current": F.lit(1), "total": F.lit(1), "status": F.col("info")}
+    types = {"current": "int", "total": "int"}
+    told = [F.when(failed, on_failure.get(f)).otherwise(F.col(f)) for f in fields]
+    return [F.coalesce("state", F.lit("PENDING")).alias("state"),
+            *((t.cast(types[f]) if f in types else t).alias(f) for f, t in zip(fields, told))]
+
+
+def status_history(record_writes: DataFrame, task_events: DataFrame) -> DataFrame:
+    """Every change of a job's status answer: ``job_id, since, until, state, current, total, status``.
+
+    ``until`` is the time of the next change, NULL for the last one. A record is
+    folded by version from the writes made by then, and the queue state is that
+    of the deciding event by then, whenever either arrived in its log.
+    """
+    by_then = Window.partitionBy("job_id").orderBy("at")  # of one job; writes at the same time count together
+    fields = ("current", "total", "status")
+    records = record_writes.withColumn("at", F.col("written_at")).select(
+        "job_id", "at", F.struct(*(F.max_by(f, F.when(F.col(f).isNotNull(), F.col("version"))).over(by_then).alias(f)
+                                   for f in fields)).alias("record"))
+    events = task_events.groupBy(F.col("task_id").alias("job_id"), F.col("ts").alias("at")).agg(_deciding_event().alias("e")).select(
+        "job_id", "at", F.struct(_event_state("e.event_type").alias("state"), _event_info(_event_state("e.event_type")).alias("info")).alias("run"))
+    changes = records.unionByName(events, allowMissingColumns=True).groupBy("job_id", "at").agg(
+        F.max("record").alias("record"), F.max("run").alias("run"))
+    known = changes.select(
+        "job_id", F.col("at").alias("since"), F.lead("at").over(by_then).alias("until"),
+        F.last("record", ignorenulls=True).over(by_then).alias("record"), F.last("run", ignorenulls=True).over(by_then).alias("run"))
+    return known.select("job_id", "since", "until", "record.*", "run.*").select("job_id", "since", "until", *_status_answer(fields))
+
+
+def replay_status_polls(polls: DataFrame, history: DataFrame) -> DataFrame:
+    """The answer that each poll (``request_id, job_id, received_at``) should have got, from :func:`status_history`.
+
+    The polls of a job are dealt to ``POLL_PARTS`` parts and its few changes are
+    repeated for each, so that a job that is polled very often fills many tasks.
+    """
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(POLL_PARTS - 1).cast("long")))
+    changes = history.withColumn("_part", parts).withColumnRenamed("job_id", "_id")
+    dealt = polls.withColumn("_part", F.pmod(F.xxhash64("request_id"), F.lit(POLL_PARTS))).alias("p")
+    at = F.col("received_at")
+    found = dealt.join(changes.alias("c"), (F.col("job_id") == F.col("_id")) & (F.col("p._part") == F.col("c._part"))
+                       & (F.col("since") <= at) & (F.col("until").isNull() | (at < F.col("until"))), "left")
+    return found.select("request_id", "job_id", at.alias("polled_at"), F.coalesce("state", F.lit("PENDING")).alias("state"),
+                        "current", "total", "status")
+
+
+def unfinished_jobs(job_inputs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Submitted statistics and word-count jobs whose record shows no end.
+
+    Columns ``job_id, kind`` (``statistics`` or ``wordcount``), ``upload_id,
+    submitted_at``, and ``version`` of the record, NULL where there is none.
+    """
+    kind = F.when(F.col("task_name") == "tasks.spark_data_statistics", "statistics").when(
+        F.col("task_name") == "tasks.spark_wordcount_task", "wordcount")
+    submitted = job_inputs.select("job_id", kind.alias("kind"), "upload_id", "submitted_at").where(F.col("kind").isNotNull())
+    return submitted.join(documents.select("job_id", "version", "status"), "job_id", "left").where(
+        F.col("status").isNull() | ~F.col("status").isin(*FINISHED_STATUSES)).drop("status")
 
 
 def _final_outcome(task_events: DataFrame) -> DataFrame:

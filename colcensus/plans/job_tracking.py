@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from colcensus.operators import jobs as J
 from colcensus.operators.results import result_json_entries as _result_entries
+from colcensus.operators.web import status_polls
 from colcensus.plans.outputs import run_folder
-from colcensus.plans.sql_common import DOCUMENTS, FINALS, TASK_STATES
+from colcensus.plans.sql_common import DOCUMENTS, FINALS, ROUTED, TASK_STATES
+from colcensus.session import materialise
 from colcensus.sinks.keyed_store import KeyedStore
 from colcensus.sources.tables import read_table
 
@@ -37,6 +39,13 @@ def job_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
                            J.task_run_state(_events(spark, data_dir)))
 
 
+def replay_status_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every status poll should have been told at its moment, to judge what clients saw."""
+    polls = status_polls(read_table(spark, data_dir, "web_requests")).select("request_id", "job_id", "received_at")
+    history = materialise(J.status_history(_writes(spark, data_dir), _events(spark, data_dir)), "status_history")
+    return J.replay_status_polls(polls, history)
+
+
 def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task: sent, started and finished times, outcome, queue wait and run time."""
     return J.job_durations(_events(spark, data_dir))
@@ -126,6 +135,23 @@ JOB_STATUS_REPORT_SQL = f"""WITH {DOCUMENTS}, {TASK_STATES}, {_STATUS}
 SELECT job_id, state, CAST(current AS INTEGER) AS current, CAST(total AS INTEGER) AS total, status,
        start_time, result FROM report"""
 
+REPLAY_STATUS_POLLS_SQL = f"""WITH {ROUTED},
+r AS (SELECT p.request_id,
+    arg_max(w.current, w.version) FILTER (WHERE w.current IS NOT NULL) AS current,
+    arg_max(w.total, w.version) FILTER (WHERE w.total IS NOT NULL) AS total,
+    arg_max(w.status, w.version) FILTER (WHERE w.status IS NOT NULL) AS status
+  FROM polls p JOIN record_writes w ON w.job_id = p.job_id AND w.written_at <= p.received_at GROUP BY 1),
+e AS (SELECT p.request_id, arg_max(struct_pack(t := event_type, x := exception), (epoch_us(ts), list_position(
+    ['task-sent', 'task-received', 'task-started', 'task-retried', 'task-succeeded', 'task-failed', 'task-revoked'], event_type))) AS e
+  FROM polls p JOIN task_events ON task_id = p.job_id AND ts <= p.received_at GROUP BY 1)
+SELECT p.request_id, p.job_id, p.received_at AS polled_at, CASE e.e.t WHEN 'task-received' THEN 'RECEIVED'
+    WHEN 'task-started' THEN 'STARTED' WHEN 'task-retried' THEN 'RETRY' WHEN 'task-succeeded' THEN 'SUCCESS'
+    WHEN 'task-failed' THEN 'FAILURE' WHEN 'task-revoked' THEN 'REVOKED' ELSE 'PENDING' END AS state,
+  CASE WHEN e.e.t = 'task-failed' THEN 1 ELSE r.current END AS current,
+  CASE WHEN e.e.t = 'task-failed' THEN 1 ELSE r.total END AS total,
+  CASE WHEN e.e.t = 'task-failed' THEN e.e.x ELSE r.status END AS status
+FROM polls p LEFT JOIN r USING (request_id) LEFT JOIN e USING (request_id)"""
+
 _DURATIONS = f"""{FINALS},
 base AS (SELECT task_id, min(task_name) AS task_name,
     min(ts) FILTER (WHERE event_type = 'task-sent') AS sent_at,

@@ -8,6 +8,7 @@ spaces and blank lines give the empty token ``''``, which is counted.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column
@@ -46,3 +47,11 @@ def casefold_key(values: pd.Series) -> pd.Series:
             return None
         return unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold())
     return values.map(key)
+
+
+def name_uuid(namespace: uuid.UUID, name: Column) -> Column:
+    """The version-5 UUID of a name, as Python's ``uuid.uuid5`` gives it."""
+    h = F.sha1(F.concat(F.unhex(F.lit(namespace.hex)), F.encode(name, "utf-8")))
+    variant = F.translate(F.substring(h, 17, 1), "0123456789abcdef", "89ab" * 4)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("5"), F.substring(h, 14, 3)),
+                       F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))

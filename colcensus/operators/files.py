@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from colcensus.functions.fields import field, is_missing, split_fields, strip_trailing_cr
 from colcensus.operators.missing import floored_percentage
+from colcensus.operators.profiling import distinct_with_null
 from colcensus.sources.files import read_header, read_lines
 
 
@@ -57,7 +58,7 @@ def device_statistics(devices: DataFrame, include_missing: bool = False,
     """The six-number device report over any table whose first five columns are the device fields.
 
     ``num_uniq_handles`` counts rows whose handle is present (a row count, as
-    published). With ``include_missing`` the missing-handle count and the floored
+    published). NULL counts as one distinct value. With ``include_missing`` the missing-handle count and the floored
     missing percentage are added.
     """
     c = devices.columns[:5]
@@ -65,10 +66,10 @@ def device_statistics(devices: DataFrame, include_missing: bool = False,
     aggs = [
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(~is_missing(handle, match=match)).alias("num_uniq_handles"),
-        F.count_distinct(c[1]).alias("num_unique_deviceid"),
-        F.count_distinct(c[2]).alias("num_unique_devicetypes"),
-        F.count_distinct(c[3]).alias("num_unique_deviceos"),
-        F.count_distinct(c[4]).alias("num_unique_dev_country"),
+        distinct_with_null(c[1]).alias("num_unique_deviceid"),
+        distinct_with_null(c[2]).alias("num_unique_devicetypes"),
+        distinct_with_null(c[3]).alias("num_unique_deviceos"),
+        distinct_with_null(c[4]).alias("num_unique_dev_country"),
     ]
     if include_missing:
         aggs.append(F.count_if(is_missing(handle, match=match)).alias("num_missing_handles"))

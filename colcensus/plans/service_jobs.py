@@ -1,13 +1,17 @@
-"""The service's three jobs, each run for one upload named by URL and job id.
+"""The service's jobs: run one for an upload or file, run all that wait, and look up a job's status.
 
 Each job writes the pending document before any work, then the started update,
 then the finished (or, for the statistics job, failed) update with the result,
 into a job-record store; it returns the job's document after the run. Results
 are computed and written by Spark; only yes/no facts reach the driver.
+
+Unless a caller names another one, all jobs over a folder of tables share one
+record store, where :func:`job_status_lookup` finds them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -20,6 +24,7 @@ from colcensus.operators import jobs as J
 from colcensus.operators import uploads as U
 from colcensus.operators import words as W
 from colcensus.plans.outputs import run_folder
+from colcensus.session import lasting_dir, materialise
 from colcensus.sinks.record_store import JobRecordStore
 from colcensus.sinks.render import report_json
 from colcensus.sources.files import read_uploaded_files
@@ -49,16 +54,20 @@ def _one_upload(spark, data_dir, upload_id):
     return uploads, lines
 
 
-def _store(spark, records_path, kind, index):
-    path = records_path or f"{run_folder(spark, kind)}/records"
-    return JobRecordStore(spark, path, *index)
+def records_of(spark: SparkSession, data_dir: str) -> str:
+    """Where the jobs over ``data_dir`` keep their records."""
+    return lasting_dir(spark, f"job_records/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
+
+
+def _store(spark, data_dir, records_path, index):
+    return JobRecordStore(spark, records_path or records_of(spark, data_dir), *index)
 
 
 def run_statistics_job(spark: SparkSession, data_dir: str, url: str = DEFAULT_URL,
                        job_id: str = None, records_path: str = None) -> DataFrame:
     """Profile one upload and record progress; a failed profile ends as ``Failed``."""
     job_id = job_id or default_job_id("statistics", url)
-    store = _store(spark, records_path, "statistics_job", STATISTICS_INDEX)
+    store = _store(spark, data_dir, records_path, STATISTICS_INDEX)
     store.create(job_id, "Spark job pending")
     store.update(job_id, current=1, status="Started", result="")
     upload_id = find_upload(read_table(spark, data_dir, "uploads"), url)
@@ -76,14 +85,15 @@ def run_statistics_job(spark: SparkSession, data_dir: str, url: str = DEFAULT_UR
     return store.read(job_id)
 
 
-def run_file_statistics_job(spark: SparkSession, path: str, job_id: str = None, records_path: str = None) -> DataFrame:
-    """Profile the delimited file at ``path``, whatever its name, and record progress.
+def run_file_statistics_job(spark: SparkSession, path: str, job_id: str = None, records_path: str = None,
+                            data_dir: str = "") -> DataFrame:
+    """Profile the delimited file at ``path``, whatever its name, and record progress with the jobs over ``data_dir``.
 
     Any error - no such file, no lines, a data line shorter than the header -
     ends as ``Failed`` in the returned record.
     """
     job_id = job_id or default_job_id("statistics", path)
-    store = _store(spark, records_path, "file_statistics_job", STATISTICS_INDEX)
+    store = _store(spark, data_dir, records_path, STATISTICS_INDEX)
     store.create(job_id, "Spark job pending")
     store.update(job_id, current=1, status="Started", result="")
     try:
@@ -101,17 +111,18 @@ def run_file_statistics_job(spark: SparkSession, path: str, job_id: str = None,
 def job_status_lookup(spark: SparkSession, data_dir: str, job_id: str = None, records_path: str = None) -> DataFrame:
     """The status answer for one job id; by default that of the job written last.
 
-    ``records_path`` names the store of jobs run by this library, whose records
-    count like those of the table. An unknown id gives no row.
+    Records of jobs that this library ran count like those of the table;
+    ``records_path`` names their store if they were given one. An unknown id gives no row.
     """
     writes = read_table(spark, data_dir, "record_writes")
     if job_id is None:
         last = writes.agg(F.max(F.struct("written_at", "job_id")).alias("last")).first()["last"]
         job_id = last and last["job_id"]
+    stored = _store(spark, data_dir, records_path, STATISTICS_INDEX).run_writes(job_id)
     own = writes.where(F.col("job_id") == F.lit(job_id))
-    if records_path is not None:
-        stored = JobRecordStore(spark, records_path, *STATISTICS_INDEX).writes().where(F.col("job_id") == F.lit(job_id))
-        own = own.unionByName(stored, allowMissingColumns=True)
+    # A run of this library is later than what the table knows, whatever its versions are.
+    before = own.agg(F.max("version")).first()[0] or 0
+    own = own.unionByName(stored.withColumn("version", F.col("version") + F.lit(before)), allowMissingColumns=True)
     events = read_table(spark, data_dir, "task_events").where(F.col("task_id") == F.lit(job_id))
     return J.status_report(J.job_documents(own), J.task_run_state(events))
 
@@ -120,7 +131,7 @@ def run_wordcount_job(spark: SparkSession, data_dir: str, url: str = DEFAULT_URL
                       job_id: str = None, records_path: str = None) -> DataFrame:
     """Count the words of one upload and record them; an unknown URL stays at current 1."""
     job_id = job_id or default_job_id("wordcount", url)
-    store = _store(spark, records_path, "wordcount_job", WORDCOUNT_INDEX)
+    store = _store(spark, data_dir, records_path, WORDCOUNT_INDEX)
     store.create(job_id, "Spark job pending")
     store.update(job_id, current=1, status="Spark job started...")
     upload_id = find_upload(read_table(spark, data_dir, "uploads"), url)
@@ -138,7 +149,7 @@ def run_device_statistics_job(spark: SparkSession, data_dir: str, url: str = DEF
                               job_id: str = None, records_path: str = None) -> DataFrame:
     """The device report of one devices upload; no report possible leaves current at 1."""
     job_id = job_id or default_job_id("device_statistics", url)
-    store = _store(spark, records_path, "device_statistics_job", STATISTICS_INDEX)
+    store = _store(spark, data_dir, records_path, STATISTICS_INDEX)
     store.create(job_id, "Spark job pending")
     store.update(job_id, current=1, status="Spark job started...")
     upload_id = find_upload(read_table(spark, data_dir, "uploads"), url)
@@ -150,6 +161,51 @@ def run_device_statistics_job(spark: SparkSession, data_dir: str, url: str = DEF
     return store.read(job_id)
 
 
+def run_unfinished_jobs(spark: SparkSession, data_dir: str, records_path: str = None) -> DataFrame:
+    """Run every submitted statistics and word-count job whose record shows no end; return their records after the run.
+
+    All jobs of a kind share one plan, in which an upload that can't be profiled
+    only lacks a result, so it fails for itself. Updates go to the store at
+    ``records_path``, by default a new one, whose writes continue those of the
+    ``record_writes`` table. If a run is cut off, its jobs stay unfinished, and the next
+    run with the same store takes them up again.
+    """
+    store = JobRecordStore(spark, records_path or f"{run_folder(spark, 'run_unfinished_jobs')}/records", *STATISTICS_INDEX)
+
+    def writes() -> DataFrame:
+        return read_table(spark, data_dir, "record_writes").unionByName(store.writes(), allowMissingColumns=True)
+
+    index = {"statistics": STATISTICS_INDEX, "wordcount": WORDCOUNT_INDEX}
+    is_statistics = F.col("kind") == "statistics"
+    jobs = materialise(J.unfinished_jobs(read_table(spark, data_dir, "job_inputs"), J.job_documents(writes())).withColumns({
+        name: F.when(is_statistics, index["statistics"][k]).otherwise(index["wordcount"][k])
+        for k, name in enumerate(("index_name", "doc_type"))}), "unfinished_jobs")
+
+    def update(rows: DataFrame, step: int, current: int, status: str | F.Column, result: str | F.Column = None, **fields) -> None:
+        store.append(rows.select(
+            "job_id", "index_name", "doc_type", (F.coalesce("version", F.lit(0)) + step).alias("version"),
+            F.lit(current).alias("current"), (F.lit(status) if isinstance(status, str) else status).alias("status"),
+            (F.lit(result) if not isinstance(result, F.Column) else result).alias("result"), *(v.alias(k) for k, v in fields.items())))
+
+    update(jobs.where("version IS NULL"), 1, 0, "Spark job pending", total=F.lit(100), start_time=F.col("submitted_at"))
+    update(jobs, 2, 1, F.when(is_statistics, "Started").otherwise("Spark job started..."), F.when(is_statistics, ""))
+
+    uploads, lines = (read_table(spark, data_dir, t) for t in ("uploads", "upload_lines"))
+    for kind, status in (("statistics", "Finished"), ("wordcount", "Spark job finished...")):
+        waiting = jobs.where(F.col("kind") == kind)
+        wanted = materialise(uploads.join(waiting, "upload_id", "left_semi").select(
+            "upload_id", F.lit("file.csv").alias("object_name")), f"unfinished_{kind}_uploads")  # read as delimited, whatever the name
+        own = lines.join(wanted, "upload_id", "left_semi")
+        results = (U.profile_result_json(U.profile_uploads(wanted, own)) if kind == "statistics"
+                   else W.word_count_json(W.word_count(clean_lines(own)), wanted.select("upload_id")))
+        results = materialise(results, f"unfinished_{kind}_results")
+        update(waiting.join(results, "upload_id"), 3, 100, status, F.col("result"))
+        if kind == "statistics":
+            update(waiting.join(results, "upload_id", "left_anti"), 3, 0, "Failed", "")
+    done = J.job_documents(writes().join(jobs, "job_id", "left_semi"))
+    return done.select("job_id", *J.RECORD_FIELDS)
+
+
 def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics job for the default devices file, returning its job document."""
     return run_statistics_job(spark, data_dir)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colcensus.functions.text import name_uuid
 from colcensus.operators import content_model as CM
 from colcensus.operators import uploads as U
 from colcensus.operators.web import normalize_upload_urls as _normalize_urls
@@ -90,14 +93,20 @@ def upload_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's published profile JSON, also stored in the result store under its id."""
+    """Each upload's published profile JSON, also stored in the result store under its job id.
+
+    The id is that of the statistics job for the upload's URL; of several uploads
+    at one URL the latest counts, as it does for that job.
+    """
     uploads, lines = _tables(spark, data_dir)
     out = run_folder(spark, "profile_result_json")
     headers = materialised_headers(spark, uploads, lines, out)
-    results = U.profile_result_json(U.profile_uploads(uploads, lines, headers))
-    store = KeyedStore(spark, f"{out}/results", "upload_id")
-    store.write(results)
-    return store.read_all().select("upload_id", "result")
+    job_id = name_uuid(uuid.NAMESPACE_URL, F.concat(F.lit("statistics:"), F.col("url"))).alias("job_id")
+    rendered = write_and_reload(spark, U.profile_result_json(U.profile_uploads(uploads, lines, headers)).join(
+        uploads.select("upload_id", "uploaded_at", job_id), "upload_id"), f"{out}/rendered")
+    latest = F.max_by("result", F.struct("uploaded_at", "upload_id")).alias("result")
+    KeyedStore(spark, f"{out}/results", "job_id").write(rendered.groupBy("job_id").agg(latest))
+    return rendered.select("upload_id", "result")
 
 
 def ragged_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/colcensus/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder under the shared checkpoint folder that later runs and sessions find again."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/colcensus/{name}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain Python file calls can use the path."""
     if path.startswith("file:"):

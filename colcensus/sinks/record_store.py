@@ -37,11 +37,7 @@ class JobRecordStore:
 
     def _stored_version(self, job_id: str) -> int:
         """Highest version already stored for ``job_id`` (0 if none), so a re-run continues it."""
-        try:
-            top = self.writes().where(F.col("job_id") == job_id).agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return 0
-        return int(top or 0)
+        return int(self.writes().where(F.col("job_id") == job_id).agg(F.max("version")).first()[0] or 0)
 
     def _next_version(self, job_id: str) -> int:
         if job_id not in self._versions:
@@ -83,10 +79,32 @@ class JobRecordStore:
             return False
         return True
 
+    def append(self, updates: DataFrame) -> None:
+        """Store one update for each of many jobs: ``job_id, index_name, doc_type, version`` and the fields it supplies.
+
+        The caller numbers the versions, one for each update of a job.
+        """
+        now = F.lit(_utc_now().isoformat(sep=" ")).cast("timestamp_ntz")
+        rows = updates.withColumns({"written_at": now, "logged_at": now})
+        columns = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in self.spark.createDataFrame([], SCHEMA).schema]
+        rows.select(*columns).write.mode("append").parquet(self.path)
+
     def writes(self) -> DataFrame:
+        """All writes; none if nothing has been stored yet."""
+        try:
+            self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], SCHEMA)
         return self.spark.read.schema(SCHEMA).parquet(self.path)
 
+    def run_writes(self, job_id: str) -> DataFrame:
+        """The writes of a job's last run: a run starts with a new document, which keeps nothing of earlier ones."""
+        own = self.writes().where(F.col("job_id") == job_id)
+        began = own.where("start_time IS NOT NULL").agg(F.max("version")).first()[0]
+        return own.where(F.col("version") >= F.lit(began or 0))
+
     def read(self, job_id: str) -> DataFrame:
         """The current document of one job: ``job_id, current, total, status, start_time, result``."""
-        doc = latest_state(self.writes().where(F.col("job_id") == job_id))
+        doc = latest_state(self.run_writes(job_id))
         return doc.select("job_id", "current", "total", "status", "start_time", "result")

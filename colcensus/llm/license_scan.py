@@ -44,6 +44,8 @@ LOOSE = (
     ("apache-2", "you may not use this file except in compliance with the license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
 )
+#: Words kept on each side of a match; no phrase reaches further.
+REACH = max(len(phrase.split()) for _, phrase in EXACT + LOOSE) + SLACK
 TELLING = {"gpl-3": "general version 3", "gpl-2": "general version 2", "mpl-2": "mozilla 2"}
 
 
@@ -83,17 +85,23 @@ def scan(documents: DataFrame) -> DataFrame:
     greatest share of a phrase that matched: of its words in a proposed span, else of its runs.
     """
     document = ["row", "doc_id", "n_words"]
+    phrases = _phrase_runs(documents.sparkSession)
+    known = [r.hash for r in phrases.select("hash").distinct().collect()]  # a fixed list
     split = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
-    hashes = F.when(F.size("words") >= RUN, F.transform(
-        F.sequence(F.lit(0), F.size("words") - RUN),
-        lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(RUN)))))
-    points = split.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), "words",
-                          F.posexplode_outer(hashes).alias("place", "hash"))
-    phrases = F.broadcast(_phrase_runs(documents.sparkSession))  # a fixed list
-    same = F.slice("words", F.col("place") + 1, RUN) == F.col("run")
+
+    def run_hash(place: Column) -> Column:
+        return F.xxhash64(*(F.get("words", place + k) for k in range(RUN)))
+
+    # Runs that no phrase has can't match, so only the others become rows, each with the words around it.
+    places = F.when(F.size("words") >= RUN, F.filter(F.sequence(F.lit(0), F.size("words") - RUN), lambda i: run_hash(i).isin(known)))
+    start = F.greatest(F.col("place") - REACH, F.lit(0))
+    points = split.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), F.explode_outer(F.transform(
+        places, lambda i: F.struct(i.alias("place"), run_hash(i).alias("hash"), F.slice(
+            "words", F.greatest(i - REACH, F.lit(0)) + 1, 2 * REACH).alias("near")))).alias("point")).select(*document, "point.*")
+    same = F.slice("near", F.col("place") - start + 1, RUN) == F.col("run")
     begin = F.greatest(F.col("place") - F.col("at") - SLACK, F.lit(0))
-    around = F.slice("words", begin + 1, F.col("place") - F.col("at") + F.size("phrase_words") + SLACK - begin)
-    matched = points.join(phrases, "hash", "left").select(
+    around = F.slice("near", begin - start + 1, F.col("place") - F.col("at") + F.size("phrase_words") + SLACK - begin)
+    matched = points.join(F.broadcast(phrases), "hash", "left").select(
         *document, *(F.when(same, F.col(c)).alias(c) for c in ("phrase", "label", "exact", "runs")),
         F.when(same, F.col("place") - F.col("at")).cast("long").alias("diagonal"),
         *(F.when(same & ~F.col("exact"), x).alias(name) for name, x in (

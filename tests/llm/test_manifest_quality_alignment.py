@@ -168,3 +168,15 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     data = written(spark, tmp_path, [])
     for job in (jobs.merkle_manifest, jobs.quality_scores, jobs.tokenizer_alignment):
         assert job(spark, data).count() == 0
+
+
+def test_many_new_words_are_encoded_a_part_at_a_time(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        pair = alignment.TokenizerPair(a.read(), b.read())
+    text = " ".join(f"w{k}x{k % 7}" for k in range(45_000))  # made-up words, each new
+    sizes, encode = [], pair.encode
+    monkeypatch.setattr(pair, "encode", lambda words: sizes.append(len(words)) or encode(words))
+    stats = alignment.WordLinks(pair).align([text])[0]
+    assert max(sizes) <= 20_000 and sum(sizes) == 45_000
+    assert stats[0, :2].tolist() == [len(ids[0]) for ids in pair.ids([text])]

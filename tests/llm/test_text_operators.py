@@ -2,8 +2,10 @@
 
 import os
 import random
+import time
 from itertools import combinations
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -133,7 +135,9 @@ def test_near_duplicates_whose_ids_repeat_with_other_texts(spark):
     assert kept == sorted([(1, prose(1)), (2, prose(2)), (None, prose(1)), (3, prose(3))], key=str)
 
 
-def test_repeated_strings_go_and_the_rest_stays(spark):
+@pytest.mark.parametrize("part", [10_000, 2])
+def test_repeated_strings_go_and_the_rest_stays(spark, monkeypatch, part):
+    monkeypatch.setattr(repeated_passages, "PART", part)
     r = random.Random(3)
     shared = [prose(k, 60) for k in range(3)]
     texts = [None, "", "short", "é" * 300, "x" * 199, prose(50, 90), prose(50, 90)]
@@ -150,6 +154,18 @@ def test_repeated_strings_go_and_the_rest_stays(spark):
         assert row.text == bytes(c for k, c in enumerate(data) if k not in gone).decode("utf-8", "replace")
 
 
+def test_many_surroundings_of_one_anchor_take_time_in_proportion():
+    n, middle = 20_000, b"m" * 50
+    r = random.Random(5)  # made-up bytes around one anchor; the last two share 200 of them
+    data = [r.randbytes(150) + middle + r.randbytes(150) for _ in range(n)]
+    data[-1] = data[-1][:50] + data[-2][50:250] + data[-1][250:]
+    whole = np.zeros(n, np.int64), np.full(n, repeated_passages.STARTS)
+    began = time.process_time()
+    left, right = repeated_passages.reach(data, np.full(n, 150), np.zeros(n, np.uint64), *whole)
+    assert time.process_time() - began < 20  # comparing all pairs takes minutes
+    assert np.flatnonzero(right).tolist() == [n - 2, n - 1] and left[-1] >= 100 and right[-1] >= 100
+
+
 def test_fingerprints_and_search_by_radius(spark):
     texts = [prose(1), prose(1), prose(2), None, "", prose(1, 119) + " end"]
     rows = {r.doc_id: (r.high, r.low) for r in fingerprints.fingerprints(table(spark, texts), "doc_id").collect()}

@@ -107,6 +107,14 @@ class KeyedStore:
         """The latest row of every key."""
         return self._latest(self._rows()).drop(ORDER)
 
+    def read_written(self) -> DataFrame:
+        """Every row, without looking for later ones of its key: for stores in which each key is written once."""
+        return self._rows().drop(ORDER)
+
+    def read_generation(self, generation: str) -> DataFrame:
+        """The rows of one write."""
+        return self._rows([generation]).drop(ORDER)
+
     def read_keys(self, keys: DataFrame, on=None) -> DataFrame:
         """The latest rows whose ``on`` columns (default: the key) appear in ``keys``.
 

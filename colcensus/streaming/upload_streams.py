@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colcensus.functions.fields import strip_bom, strip_trailing_cr
+from colcensus.functions.fields import split_fields, strip_bom, strip_trailing_cr
 from colcensus.functions.text import split_tokens
 from colcensus.operators import uploads as U
+from colcensus.session import materialise
 from colcensus.sinks.keyed_store import KeyedStore
-from colcensus.sources.uploads import is_delimited_name
+from colcensus.sources.uploads import is_delimited_name, upload_headers
 from colcensus.streaming.runner import keyed_sink, parquet_stream, run_until_caught_up
 
 BOM = "\ufeff"
@@ -58,30 +59,44 @@ def stream_upload_profiles(spark: SparkSession, uploads: DataFrame, lines_source
                            out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Profiles of delimited uploads kept current while their lines arrive in any order.
 
-    The state keeps each upload's distinct raw lines with their copies
-    and least line number, plus the first line seen so far; the profile is the
-    batch profile over that state, so the final result equals the batch profile
-    once every line is in. After each batch, uploads that already hold a data
-    line shorter than their current header are recorded as failed.
+    Each batch adds its distinct raw lines, with their copies and least line
+    number, to the state, and for each of its uploads the first line and the least
+    number of fields in a line. What is already there is not written or counted
+    again, and no line stays in memory. The profile is the batch profile over that
+    state, so the final result equals the batch profile once every line is in.
+    After each batch, uploads that already hold a data line shorter than their
+    current header are recorded as failed.
     """
     ids = uploads.where(is_delimited_name("object_name")).select("upload_id")
     lines = parquet_stream(spark, lines_source, max_files_per_trigger).join(ids, "upload_id")
-    distinct_lines = lines.select("upload_id", "value", "line_no").groupBy("upload_id", "value").agg(F.count(F.lit(1)).alias("copies"),
-                                           F.min("line_no").alias("line_no"))
-    store = KeyedStore(spark, f"{out_dir}/lines", ["upload_id", "value"])
+    store = KeyedStore(spark, f"{out_dir}/lines", ["upload_id", "value", "batch"])
+    headers = KeyedStore(spark, f"{out_dir}/headers", ["upload_id", "batch"])
     failed = KeyedStore(spark, f"{out_dir}/failed", "upload_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, batch_id=batch_id)
-        touched = batch.select("upload_id").distinct()
-        # Only the touched uploads' state is read back.
-        current = expand_copies(store.read_keys(touched, on=["upload_id"]))
-        prof = U._profile_parts(uploads, current, lenient=False)
-        short = prof.where(F.col("n_short") > 0).select("upload_id").distinct()
-        failed.write(short.withColumn("reason", F.lit("short data line")), batch_id=batch_id)
-
-    run_until_caught_up(distinct_lines, write, f"{out_dir}/checkpoint")
-    return U.profile_uploads(uploads, expand_copies(store.read_all()))
+        number = F.lit(batch_id).cast("long")
+        distinct_lines = batch.groupBy("upload_id", "value").agg(
+            F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("line_no")).withColumn("batch", number)
+        new = store.read_generation(store.write(distinct_lines, batch_id=batch_id))
+        n_fields = F.when(F.col("value").isNotNull(), F.size(split_fields("value")))
+        least = new.groupBy("upload_id").agg(F.min(n_fields).alias("least_width"))
+        touched = headers.read_generation(headers.write(
+            upload_headers(new).join(least, "upload_id").withColumn("batch", number), batch_id=batch_id))
+        # A line with fewer fields than the header differs from it, so it is a data line.
+        short = current_headers(headers.read_keys(touched, on=["upload_id"])).where("least_width < width")
+        failed.write(short.select("upload_id", F.lit("short data line").alias("reason")), batch_id=batch_id)
+
+    run_until_caught_up(lines, write, f"{out_dir}/checkpoint", output_mode="append")
+    current = materialise(current_headers(headers.read_all()), "stream_headers")
+    return U.profile_uploads(uploads, expand_copies(store.read_written()), current)
+
+
+def current_headers(seen: DataFrame) -> DataFrame:
+    """Each upload's header and least number of fields, from those of every batch."""
+    header = F.struct("header", "header_fields", "width")
+    return seen.groupBy("upload_id").agg(
+        F.min_by(header, "first_line_no").alias("first"), F.min("first_line_no").alias("first_line_no"),
+        F.min("least_width").alias("least_width")).select("upload_id", "first_line_no", "first.*", "least_width")
 
 
 def expand_copies(distinct_lines: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from colcensus.comparing import diff_rows
 from colcensus.operators import jobs as J
+from colcensus.operators import uploads as U
 from colcensus.operators import words as W
+from colcensus.sinks.keyed_store import KeyedStore
 from colcensus.sources.uploads import text_lines
 from colcensus.streaming import job_streams, upload_streams
 from tests.conftest import make_tables
@@ -50,3 +52,21 @@ def test_task_state_stream_equals_batch(spark, tmp_path, sf0001):
     _append(events, src)
     got = job_streams.stream_task_state(spark, src, out).collect()
     assert diff_rows(got, J.task_run_state(events).collect()) == ""
+
+
+def test_upload_profile_stream_resumes_and_keeps_lines_out_of_memory(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    # Made-up lines; the headers of uploads 1 and 3 arrive last, and upload 2 has a short line.
+    rows = [(1, 5, "1,x"), (1, 6, "1,x"), (1, 7, "2,x\r"), (2, 1, "a,b"), (2, 2, "1"), (3, 4, "5"),
+            (1, 1, "\ufeffa,b"), (1, 2, "1,x"), (1, 3, "a,b"), (3, 1, "a,b,c"), (4, 1, "n")]
+    uploads, lines = make_tables(spark, [(1, "a.csv"), (2, "b.csv"), (3, "c.CSV"), (4, "d.txt"), (5, "e.csv")], rows)
+    late = F.col("line_no").isin(1, 2, 3) & (F.col("upload_id") != 2)
+    failed = KeyedStore(spark, f"{out}/failed", "upload_id")
+    _append(lines.where(~late), src)
+    upload_streams.stream_upload_profiles(spark, uploads, src, out)
+    assert [r.upload_id for r in failed.read_all().collect()] == [2]
+    _append(lines.where(late), src)
+    got = upload_streams.stream_upload_profiles(spark, uploads, src, out).collect()
+    assert sorted(r.upload_id for r in failed.read_all().collect()) == [2, 3]
+    assert len(got) == 2 and diff_rows(got, U.profile_uploads(uploads, lines).collect()) == ""
+    assert not (tmp_path / "out" / "checkpoint" / "state").exists()  # Spark would hold all lines of it in memory

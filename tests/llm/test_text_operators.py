@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -46,6 +47,29 @@ def test_encoding_equals_the_library_and_decoding_gives_the_text_back(spark, mod
         assert row.back == library.decode(ids)
 
 
+def test_long_texts_are_encoded_and_decoded_in_runs(spark, model):
+    texts = [prose(k, 6_000 * (k % 3)) for k in range(40)]  # more than one run of either
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rows = (table(spark, texts).coalesce(1).withColumn("ids", sentencepiece_codec.encode(F.col("text"), model))
+            .withColumn("back", sentencepiece_codec.decode(F.col("ids"), model)).orderBy("doc_id").collect())
+    assert [r.back for r in rows] == texts
+    assert [r.ids for r in rows] == library.encode(texts)
+
+
+def test_encoding_many_new_words_holds_little_memory(model):
+    text = " ".join(f"w{k}x{k % 7}" for k in range(150_000))  # made-up words, each new
+    encoder = sentencepiece_codec.WordEncoder(sentencepiece_codec.PieceTable(model))
+    tracemalloc.start()
+    try:
+        ids, counts = encoder.encode([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
+    assert counts.tolist() == [len(ids)]
+    assert peak < 80_000_000
+
+
 def test_token_counts_equal_a_search_over_all_segmentations(spark, model):
     scores = {"▁": -3.0, "a": -2.0, "b": -2.1, "ab": -2.5, "▁a": -2.2, "bab": -4.0, "▁abab": -6.5}
 
